@@ -1,0 +1,25 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after a bounded count proves it small. Beyond the
+bound the plain DataFrame is returned and Spark plans a shuffle join, so a
+dictionary that unexpectedly grows never blows up executor memory.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows up to which a lookup side is broadcast; lookups here hold a few hundred rows.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` when it has at most ``max_rows`` rows, else leave it to a shuffle join.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
+    the side turns out to be large.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
