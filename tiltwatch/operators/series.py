@@ -116,13 +116,17 @@ def daily_series(
     raise ValueError(f"unknown fill {fill!r}")
 
 
+def _field(name: str):
+    return lambda r: r[name]
+
+
 def series_wide(series: DataFrame, key: str = KEY) -> DataFrame:
     """One row per account: its series as ordered arrays (oldest first) plus gap count."""
     ordered = F.sort_array(
         F.collect_list(F.struct("rn", "date", "null_row", *COUNT_COLUMNS))
     )
     agg = series.groupBy(key).agg(ordered.alias("_rows"))
-    arrays = [F.transform("_rows", lambda r, c=c: r[c]).alias(c.replace("_count", "_counts")) for c in COUNT_COLUMNS]
+    arrays = [F.transform("_rows", _field(c)).alias(c.replace("_count", "_counts")) for c in COUNT_COLUMNS]
     return agg.select(
         key,
         F.col("_rows")[0]["date"].alias("first_date"),
