@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.vocabulary import EXIT, SETBACKS, EventKind
-from tiltwatch.operators import activity, follow, series
+from tiltwatch.operators import activity, follow, quality, series
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features
 from tiltwatch.sources import sinks, tables
@@ -185,3 +185,65 @@ def account_base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled analytic rows; stored as ``account_base_table``."""
     out = features.account_base_table(decoded_events(spark, tables_dir), tables.churn_labels(spark, tables_dir))
     return sinks.replace_table(out, "account_base_table", f"{sinks.output_root(spark)}/account_base_table")
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def dedupe_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dedupe_lines(tables.game_log(spark, tables_dir))
+
+
+def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_seqs(tables.game_log(spark, tables_dir))
+
+
+def raw_log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.raw_log_quality_report(tables.game_log(spark, tables_dir), tables.log_types(spark, tables_dir))
+
+
+def quarantine_bad_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every raw line with its first failing check; clean and set-aside lines stored apart.
+
+    One pass tags each line; the tagged lines are written once, partitioned by
+    outcome (clean or quarantined), so no line is lost or written twice.
+    """
+    tagged = quality.quarantine_reasons(tables.game_log(spark, tables_dir), tables.log_types(spark, tables_dir))
+    root = sinks.output_root(spark)
+    path = f"{root}/validated_log_lines"
+    out = tagged.withColumn("line_set", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
+    out.write.mode("overwrite").partitionBy("line_set").parquet(path)
+    stored = spark.read.parquet(path)
+    clean = stored.where(F.col("line_set") == "clean").drop("line_set", "reason")
+    held = stored.where(F.col("line_set") == "quarantined").drop("line_set")
+    sinks.replace_table(clean, "clean_log_lines", f"{root}/clean_log_lines")
+    sinks.replace_table(held, "quarantined_log_lines", f"{root}/quarantined_log_lines")
+    return stored.drop("line_set")
+
+
+def unknown_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_log_ids(tables.game_log(spark, tables_dir), tables.log_types(spark, tables_dir))
+
+
+def undecoded_detail_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.undecoded_detail_codes(consolidated(spark, tables_dir))
+
+
+def decoded_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.decoded_outcome_counts(consolidated(spark, tables_dir))
+
+
+def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_arrivals(tables.game_log(spark, tables_dir))
+
+
+def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.conflicting_labels(tables.churn_labels(spark, tables_dir))
+
+
+def label_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.label_coverage_report(tables.game_log(spark, tables_dir), tables.churn_labels(spark, tables_dir))
+
+
+def dictionary_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.dictionary_consistency(tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir))
