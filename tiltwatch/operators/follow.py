@@ -44,11 +44,11 @@ def latest_trigger_gaps(
 ) -> DataFrame:
     """One row per outcome row: ``gap_<kind>_us`` back to the latest trigger of each kind.
 
-    ``events`` must carry ``key``, ``seq``, ``ts``, ``ts_us`` and the decoded
-    name and code columns. The gap is NULL when no trigger of that kind lies
+    ``events`` must carry ``key``, ``seq``, ``ts``, ``ts_us``, ``event_date``
+    and the decoded name and code columns. The gap is NULL when no trigger of that kind lies
     within ``horizon_s`` seconds at or before the outcome. Outcome and trigger
     rows with a NULL key or time never match. Returns ``key``, ``seq``, ``ts``,
-    ``ts_us`` and one gap column per trigger kind.
+    ``ts_us``, ``event_date`` and one gap column per trigger kind.
     """
     if horizon_s < 0:
         raise ValueError("the follow window must not be negative")
@@ -66,6 +66,7 @@ def latest_trigger_gaps(
         F.col("seq"),
         F.col("ts"),
         F.col("ts_us"),
+        F.col("event_date"),
         is_outcome.alias("_is_outcome"),
         any_trigger.alias("_is_trigger"),
         *[c.alias(f"_t_{name}") for name, c in trig_cols.items()],
@@ -85,6 +86,7 @@ def latest_trigger_gaps(
         "seq",
         "ts",
         "ts_us",
+        "event_date",
         "_is_outcome",
         "_copy",
         *[F.max(f"_t_{name}").over(w).alias(f"_l_{name}") for name in trig_cols],
@@ -94,7 +96,7 @@ def latest_trigger_gaps(
     for name in trig_cols:
         gap = F.col("ts_us") - F.col(f"_l_{name}")
         gaps.append(F.when(gap <= F.lit(horizon_us), gap).alias(f"gap_{name}_us"))
-    return outcomes.select(key, "seq", "ts", "ts_us", *gaps)
+    return outcomes.select(key, "seq", "ts", "ts_us", "event_date", *gaps)
 
 
 def qualifying_outcomes(
@@ -194,3 +196,51 @@ def trigger_outcome_pairs(
     return pairs.groupBy(key, "kind", "trigger_seq", "exit_seq").agg(best).select(
         key, "kind", "trigger_seq", "exit_seq", "_best.trigger_time", "_best.exit_time", "_best.gap_ms"
     )
+
+
+def exit_latency_histogram(
+    events: DataFrame,
+    triggers: Sequence[EventKind] = SETBACKS,
+    outcome: EventKind = EXIT,
+    max_s: int = 60,
+    key: str = "actor_account_id",
+) -> DataFrame:
+    """Exits per kind and whole-second bucket of the gap back to the latest trigger, 0..max_s."""
+    gaps = latest_trigger_gaps(events, triggers, outcome, max_s, DEFAULT_BUCKET_SECONDS, key)
+    per_exit = gaps.where(F.col("seq").isNotNull()).groupBy(key, "seq").agg(
+        *[F.min(f"gap_{k.name}_us").alias(k.name) for k in triggers]
+    )
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(k.name).alias("kind"), F.col(k.name).alias("_gap")) for k in triggers])
+    )
+    per_kind = per_exit.select(stacked.alias("_r")).select("_r.kind", "_r._gap").where(F.col("_gap").isNotNull())
+    return per_kind.groupBy("kind", F.floor(F.col("_gap") / F.lit(MICROS)).cast("int").alias("bucket_s")).agg(
+        F.count(F.lit(1)).alias("exits")
+    )
+
+
+def window_sweep(
+    events: DataFrame,
+    windows_s: Sequence[int] = (10, 60, 300, 3600),
+    triggers: Sequence[EventKind] = SETBACKS,
+    outcome: EventKind = EXIT,
+    key: str = "actor_account_id",
+    names: dict[str, str] | None = None,
+) -> DataFrame:
+    """Per account with qualifying exits and per window: distinct qualifying exits per kind.
+
+    One window pass at the largest window gives each exit's gap to the latest
+    trigger of each kind; a gap within ``W`` qualifies at ``W``, so all windows
+    share one sort and counts never decrease as ``W`` grows.
+    """
+    names = names or {}
+    widest = max(windows_s)
+    gaps = latest_trigger_gaps(events, triggers, outcome, widest, max(DEFAULT_BUCKET_SECONDS, widest), key)
+    per_exit = gaps.where(F.col("seq").isNotNull()).groupBy(key, "seq").agg(
+        *[F.min(f"gap_{k.name}_us").alias(k.name) for k in triggers]
+    )
+    sweep = per_exit.select("*", F.explode(F.array(*[F.lit(int(w)) for w in windows_s])).alias("window_s"))
+    limit = F.col("window_s").cast("long") * F.lit(MICROS)
+    return sweep.groupBy(key, "window_s").agg(
+        *[F.count(F.when(F.col(k.name) <= limit, F.lit(1))).alias(names.get(k.name, k.name)) for k in triggers]
+    )

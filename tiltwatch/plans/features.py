@@ -98,3 +98,21 @@ def account_features(events: DataFrame, within_s: float = 10, days: int = 28) ->
 def account_base_table(events: DataFrame, labels: DataFrame, within_s: float = 10, days: int = 28) -> DataFrame:
     """One analytic row per account and label line: tilt features, frequency and series totals."""
     return attach_labels(account_features(events, within_s, days), labels).select(*BASE_TABLE_COLUMNS)
+
+
+def tilt_level(total):
+    """Bucket a tilt-exit total into '0', '1', '2-4' or '5+'."""
+    return (
+        F.when(total == 0, "0").when(total == 1, "1").when(total <= 4, "2-4").otherwise("5+")
+    )
+
+
+def churn_rate_by_tilt_level(table: DataFrame) -> DataFrame:
+    """Churn rate of churn-feature rows per tilt level; rows without a 0/1 flag are left out."""
+    flag = F.trim(F.col("churn_yn"))
+    total = sum((F.col(c) for c in TILT_COLUMNS.values()), F.lit(0))
+    rows = table.where(flag.isin("0", "1")).select(tilt_level(total).alias("level"), (flag == "1").alias("_churned"))
+    out = rows.groupBy("level").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count(F.when(F.col("_churned"), F.lit(1))).alias("churned")
+    )
+    return out.withColumn("churn_rate", F.col("churned") / F.col("accounts"))

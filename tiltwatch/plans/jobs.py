@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwatch.functions.vocabulary import EXIT, SETBACKS, EventKind
+from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKind
 from tiltwatch.operators import activity, follow, quality, series
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features
@@ -247,3 +247,66 @@ def label_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dictionary_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dictionary_consistency(tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- tilt analyses
+
+
+def trigger_exit_pairs(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    return follow.trigger_outcome_pairs(decoded_events(spark, tables_dir), SETBACKS, EXIT, within_s)
+
+
+def exit_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return follow.exit_latency_histogram(decoded_events(spark, tables_dir))
+
+
+def tilt_share_of_exits(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per account with exits: exits, exits following any setback, and their share."""
+    events = decoded_events(spark, tables_dir)
+    exits = (
+        events.where(F.col(KEY).isNotNull() & F.col("seq").isNotNull() & EXIT.predicate())
+        .select(KEY, "seq")
+        .distinct()
+        .groupBy(KEY)
+        .agg(F.count(F.lit(1)).alias("exits"))
+    )
+    tilted = follow.qualifying_outcomes(events, SETBACKS, EXIT, within_s).groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("tilt_exits")
+    )
+    out = exits.join(tilted, KEY, "left").withColumn("tilt_exits", F.coalesce(F.col("tilt_exits"), F.lit(0).cast("long")))
+    return out.select(KEY, "exits", "tilt_exits", (F.col("tilt_exits") / F.col("exits")).alias("tilt_share"))
+
+
+def churn_rate_by_tilt_level(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Churn rate of labelled rows grouped into tilt levels 0, 1, 2-4 and 5+."""
+    events = decoded_events(spark, tables_dir)
+    table = features.churn_feature_table(events, tables.churn_labels(spark, tables_dir), within_s)
+    return features.churn_rate_by_tilt_level(table)
+
+
+def daily_tilt_exit_counts(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per account and UTC day of the exit: qualifying exits of each setback kind."""
+    events = decoded_events(spark, tables_dir)
+    gaps = follow.latest_trigger_gaps(events, SETBACKS, EXIT, within_s)
+    flags = [F.max(F.col(f"gap_{k.name}_us").isNotNull().cast("int")).alias(k.name) for k in SETBACKS]
+    per_exit = gaps.where(F.col("seq").isNotNull()).groupBy(KEY, "event_date", "seq").agg(*flags)
+    cols = {"die": "die_tilt", "broke_item": "broke_item_tilt", "lost_duel_pc": "lost_duel_pc_tilt",
+            "lost_duel_team": "lost_duel_team_tilt"}
+    per_day = per_exit.groupBy(KEY, F.col("event_date").alias("date")).agg(
+        *[F.sum(k.name).cast("long").alias(cols[k.name]) for k in SETBACKS]
+    )
+    any_tilt = sum((F.col(c) for c in cols.values()), F.lit(0))
+    return per_day.where(any_tilt > 0)
+
+
+def follow_counts_window_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tilt counts per account at 10, 60, 300 and 3600 s, zeros for accounts without tilt."""
+    events = decoded_events(spark, tables_dir)
+    windows = (10, 60, 300, 3600)
+    counts = follow.window_sweep(events, windows, names=dict(TILT_COLUMNS))
+    accounts = events.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    grid = accounts.select(KEY, F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_s"))
+    out = grid.join(counts, [KEY, "window_s"], "left")
+    return out.select(
+        KEY, "window_s", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in TILT_COLUMNS.values()]
+    )
