@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKind
-from tiltwatch.operators import activity, follow, quality, series
+from tiltwatch.operators import activity, approx, follow, quality, series, sessions
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features
 from tiltwatch.sources import sinks, tables
@@ -310,3 +310,50 @@ def follow_counts_window_sweep(spark: SparkSession, tables_dir: str) -> DataFram
     return out.select(
         KEY, "window_s", *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in TILT_COLUMNS.values()]
     )
+
+
+# ---------------------------------------------------------------- sessions
+
+
+def account_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    return sessions.account_sessions(decoded_events(spark, tables_dir), gap_minutes)
+
+
+def session_stats_per_account(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    return sessions.session_stats(sessions.account_sessions(decoded_events(spark, tables_dir), gap_minutes))
+
+
+# ---------------------------------------------------------------- approximate aggregates
+
+
+def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_daily_active_accounts(decoded_events(spark, tables_dir))
+
+
+def approx_accounts_per_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_accounts_per_event_type(decoded_events(spark, tables_dir))
+
+
+def approx_session_length_quantiles(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of session minutes, with the session count."""
+    lengths = sessions.session_minutes(sessions.account_sessions(decoded_events(spark, tables_dir), gap_minutes))
+    q = approx.quantiles(lengths, "minutes", (0.5, 0.9, 0.99), count_name="sessions")
+    return q.select("p", F.col("value").alias("minutes"), "sessions")
+
+
+def approx_frequent_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.heavy_accounts(decoded_events(spark, tables_dir), 0.01)
+
+
+def approx_active_days_quantiles_by_label(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Quartiles of active days among churned and retained labelled accounts."""
+    events = decoded_events(spark, tables_dir)
+    table = features.churn_feature_table(events, tables.churn_labels(spark, tables_dir), within_s)
+    flag = F.trim(F.col("churn_yn"))
+    population = table.where(flag.isin("0", "1")).select(KEY, flag.alias("churn_yn")).distinct()
+    freq = activity.activity_frequency(events.where(F.col(KEY).isNotNull()))
+    rows = population.join(freq, KEY, "left").select(
+        "churn_yn", F.coalesce(F.col("frequency_days"), F.lit(0).cast("long")).alias("frequency_days")
+    )
+    q = approx.quantiles(rows, "frequency_days", (0.25, 0.5, 0.75), group="churn_yn", count_name="accounts")
+    return q.select("churn_yn", "p", F.col("value").alias("days"), "accounts")
