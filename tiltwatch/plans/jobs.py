@@ -15,7 +15,7 @@ from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKi
 from tiltwatch.operators import activity, approx, follow, quality, series, sessions
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features
-from tiltwatch.sources import sinks, tables
+from tiltwatch.sources import landing, sinks, tables
 
 KEY = "actor_account_id"
 
@@ -357,3 +357,45 @@ def approx_active_days_quantiles_by_label(spark: SparkSession, tables_dir: str,
     )
     q = approx.quantiles(rows, "frequency_days", (0.25, 0.5, 0.75), group="churn_yn", count_name="accounts")
     return q.select("churn_yn", "p", F.col("value").alias("days"), "accounts")
+
+
+# ---------------------------------------------------------------- landing deliveries
+
+
+def ingest_landing_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack event archives of the landing folder into one event-line table, stored by shard.
+
+    The landing files are only read. The lines are written as Parquet
+    partitioned by shard (overwriting, so a rerun yields the same table) and
+    returned read back.
+    """
+    lines = landing.read_event_shards(tables.landing_files(spark, tables_dir))
+    path = f"{sinks.output_root(spark)}/landing_events"
+    lines.write.mode("overwrite").partitionBy("shard").parquet(path)
+    return spark.read.schema(landing.SHARD_SCHEMA).parquet(path).select(*landing.SHARD_SCHEMA.names)
+
+
+def ingest_landing_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label lines from the non-event archives; stored as the ``landing_labels`` table."""
+    labels = landing.read_delivered_labels(tables.landing_files(spark, tables_dir))
+    return sinks.replace_table(labels, "landing_labels", f"{sinks.output_root(spark)}/landing_labels")
+
+
+def shard_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.shard_report(tables.landing_files(spark, tables_dir))
+
+
+def landing_churn_features(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """The churn feature table of a new delivery, from its archives to labelled rows.
+
+    Stores the delivery's consolidated events and replaces its feature table.
+    """
+    root = sinks.output_root(spark)
+    files = tables.landing_files(spark, tables_dir)
+    raw = landing.read_event_shards(files).drop("shard")
+    decoded = consolidate(raw, tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir))
+    sinks.write_parquet_capped(decoded, f"{root}/landing_consolidated_events")
+    events = with_event_time(spark.read.parquet(f"{root}/landing_consolidated_events"))
+    labels = landing.read_delivered_labels(files)
+    out = features.churn_feature_table(events, labels, within_s)
+    return sinks.replace_table(out, "landing_tilt_agg", f"{root}/landing_tilt_agg")
