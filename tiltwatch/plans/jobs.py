@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKind
 from tiltwatch.operators import activity, approx, follow, quality, series, sessions
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
-from tiltwatch.plans import features
+from tiltwatch.plans import features, store
 from tiltwatch.sources import landing, sinks, tables
 
 KEY = "actor_account_id"
@@ -399,3 +399,39 @@ def landing_churn_features(spark: SparkSession, tables_dir: str, within_s: float
     labels = landing.read_delivered_labels(files)
     out = features.churn_feature_table(events, labels, within_s)
     return sinks.replace_table(out, "landing_tilt_agg", f"{root}/landing_tilt_agg")
+
+
+# ---------------------------------------------------------------- stored tables
+
+
+def churn_dataset_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the consolidated table and the three feature tables; one row count per table."""
+    return store.refresh_churn_dataset(
+        consolidated(spark, tables_dir), tables.churn_labels(spark, tables_dir), sinks.output_root(spark)
+    )
+
+
+def event_store_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consolidated events stored partitioned by UTC day; rows per stored partition."""
+    return store.write_event_store(consolidated(spark, tables_dir), f"{sinks.output_root(spark)}/events_by_day")
+
+
+def incremental_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the main log and the landing delivery into the seq-keyed consolidated table.
+
+    The main log is merged first and the delivery after it (a delivered copy
+    of a seq replaces the main log's). The table is rebuilt from scratch here
+    so the result depends only on the inputs.
+    """
+    root = f"{sinks.output_root(spark)}/merged_events/{sinks.run_id()}"
+    table, staging, aside = f"{root}/table", f"{root}/staging", f"{root}/set_aside"
+    lt, lc = tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir)
+    main = consolidate(tables.game_log(spark, tables_dir), lt, lc)
+    store.merge_by_seq(spark, main, 0, table, staging, aside)
+    delivery_path = f"{root}/delivery"
+    landing.read_event_shards(tables.landing_files(spark, tables_dir)).drop("shard").write.mode("overwrite").parquet(
+        delivery_path
+    )
+    delivery = consolidate(spark.read.parquet(delivery_path), lt, lc)
+    store.merge_by_seq(spark, delivery, 1, table, staging, aside)
+    return store.read_merged(spark, table)
