@@ -8,11 +8,12 @@ DataFrame. Jobs that must store results (tables, exports) do so under
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKind
-from tiltwatch.operators import activity, approx, follow, quality, series, sessions
+from tiltwatch.operators import activity, approx, follow, models, quality, series, sessions, survival
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features, store
 from tiltwatch.sources import landing, sinks, tables
@@ -435,3 +436,70 @@ def incremental_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     delivery = consolidate(spark.read.parquet(delivery_path), lt, lc)
     store.merge_by_seq(spark, delivery, 1, table, staging, aside)
     return store.read_merged(spark, table)
+
+
+# ---------------------------------------------------------------- survival and models
+
+
+def _labelled_features(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    events = decoded_events(spark, tables_dir)
+    return features.churn_feature_table(events, tables.churn_labels(spark, tables_dir), within_s)
+
+
+def kaplan_meier_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kaplan-Meier curve over survival days of labelled accounts, churn as the event."""
+    obs = survival.survival_observations(_labelled_features(spark, tables_dir))
+    obs = obs.select(KEY, "churn_yn", "survival_time", "time", "event").distinct()
+    return survival.kaplan_meier(obs)
+
+
+def cox_tilt_hazard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cox proportional-hazards coefficients of churn on tilt exits and log activity."""
+    table = _labelled_features(spark, tables_dir)
+    tilt = sum((F.col(c) for c in TILT_COLUMNS.values()), F.lit(0))
+    obs = (
+        survival.survival_observations(table)
+        .select(KEY, "churn_yn", "survival_time", "time", "event", tilt.cast("double").alias("tilt"),
+                F.log1p(F.col("activity_count").cast("double")).alias("log_activity"))
+        .distinct()
+    )
+    coefs = survival.cox_ph(obs, ["tilt", "log_activity"])
+    rows = [(name, coef, float(np.exp(coef))) for name, coef in coefs]
+    return spark.createDataFrame(rows, "covariate string, coef double, hazard_ratio double")
+
+
+def _base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return features.account_base_table(decoded_events(spark, tables_dir), tables.churn_labels(spark, tables_dir))
+
+
+def churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Churn probability per labelled account from a model trained on non-holdout accounts; model stored."""
+    return models.churn_classifier(_base_table(spark, tables_dir), f"{sinks.output_root(spark)}/churn_model")
+
+
+def survival_time_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.survival_days_regression(_base_table(spark, tables_dir))
+
+
+def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavioural segments of all accounts from activity and tilt features."""
+    feats = features.account_features(decoded_events(spark, tables_dir))
+    return models.player_segments(feats)
+
+
+def stratified_account_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """A repeatable 10% Bernoulli sample of (account, churn flag) pairs within each churn stratum."""
+    pairs = _labelled_features(spark, tables_dir).select(KEY, "churn_yn").distinct()
+    return models.stratified_sample(pairs, fraction, seed)
+
+
+def churn_risk_scoring_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the accounts of the landing delivery with a churn model trained on the main log."""
+    train = models.churn_training_rows(_base_table(spark, tables_dir))
+    model = models.fit_churn_model(train)
+    lt, lc = tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir)
+    raw = landing.read_event_shards(tables.landing_files(spark, tables_dir)).drop("shard")
+    events = with_event_time(consolidate(raw, lt, lc))
+    delivery = models.model_features(features.account_features(events))
+    scored = models.churn_probability(model, delivery)
+    return scored.select(KEY, "churn_probability")
