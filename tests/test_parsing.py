@@ -6,7 +6,7 @@ from tiltwatch.functions.parsing import event_day, event_time, is_whole_number,
 
 
 def test_whole_numbers(spark):
-    vals = ["1066", "01066", " 12 ", "-3", "+4", "x", "2.0", "", None, "N/A", "99999999999999999999"]
+    vals = ["1066", "01066", " 12 ", "-3", "+4", "x", "2.0", "", None, "N/A", "99999999999999999999", "\x0112", "\t7\n"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = {r["v"]: (r["n"], r["ok"]) for r in df.select("v", whole_number("v").alias("n"), is_whole_number("v").alias("ok")).collect()}
     assert got["1066"] == (1066, True)
@@ -14,7 +14,8 @@ def test_whole_numbers(spark):
     assert got[" 12 "] == (12, True)
     assert got["-3"] == (-3, True)
     assert got["+4"] == (4, True)
-    for bad in ["x", "2.0", "", "N/A"]:
+    assert got["\t7\n"] == (7, True)
+    for bad in ["x", "2.0", "", "N/A", "\x0112"]:
         assert got[bad] == (None, False)
     assert got[None] == (None, False)
     # Too large for a bigint: still a whole number, but it matches no key.

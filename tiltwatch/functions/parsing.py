@@ -25,14 +25,21 @@ def is_whole_number(c: Column | str) -> Column:
     return F.coalesce(_col(c).rlike(WHOLE_NUMBER_PATTERN), F.lit(False))
 
 
+# Characters a string-to-number cast trims besides the blanks allowed around a whole number.
+NON_BLANK_TRIMMED = "[\\x00-\\x08\\x0e-\\x1f\\x7f]"
+
+
 def whole_number(c: Column | str) -> Column:
     """The text read as a bigint, or NULL when it is not a whole number.
 
     Leading zeros are allowed (``01066`` is 1066). Values outside the bigint
-    range come out NULL; they cannot equal any dictionary key anyway.
+    range come out NULL; they cannot equal any dictionary key anyway. The
+    built-in cast already accepts exactly blanks, a sign and digits, except
+    that it also trims control characters, which the guard rejects; this is
+    several times cheaper per row than a capturing regular expression.
     """
-    digits = F.regexp_extract(_col(c), WHOLE_NUMBER_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("long"))
+    c = _col(c)
+    return F.when(~c.rlike(NON_BLANK_TRIMMED), c.try_cast("long"))
 
 
 def event_time(c: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 KEY = "actor_account_id"
 
-# Relative standard deviation of the distinct-count sketches (1%, well inside a 5% bound).
+# Relative standard deviation of the distinct-count sketches (0.5%, well inside a 5% bound).
 DISTINCT_RSD = 0.005
 # Accuracy of the quantile sketches: rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000

@@ -23,25 +23,53 @@ KEY = "actor_account_id"
 COUNT_COLUMNS: tuple[str, ...] = tuple(name for name, _ in SERIES_KINDS)
 
 
-def daily_event_counts(
+def account_day_summary(
     events: DataFrame, kinds: tuple[tuple[str, EventKind], ...] = SERIES_KINDS, key: str = KEY
 ) -> DataFrame:
-    """Per account (NULL is a group) and active UTC day: distinct non-NULL seq of each kind.
+    """One row per (account, UTC day), NULL account and NULL day included.
+
+    Columns: ``first_ts`` and ``last_ts`` (parsed times), ``rows_with_seq``
+    and, per kind, the number of distinct non-NULL seq of that kind.
 
-    Days with only other events appear with zeros. Exact distinct counts come
-    from a first reduction to (account, day, seq), so a seq re-sent many times
-    counts once without expanding rows per kind.
+    Two-level reduction: rows of the counted kinds are grouped by their seq so
+    repeats count once, while every other row carries a NULL seq key and
+    collapses into one group per account-day inside each map task. Only
+    account-days and kind rows cross the shuffle, never the full log.
     """
-    rows = events.where(F.col("event_date").isNotNull())
+    any_kind = F.lit(False)
+    for _, k in kinds:
+        any_kind = any_kind | k.predicate()
+    kind_seq = F.when(any_kind & F.col("seq").isNotNull(), F.col("seq"))
     flags = [k.predicate().cast("int").alias(name) for name, k in kinds]
-    per_seq = rows.select(key, "event_date", "seq", *flags).groupBy(key, "event_date", "seq").agg(
-        *[F.max(name).alias(name) for name, _ in kinds]
+    per_seq = events.select(key, "event_date", kind_seq.alias("_kseq"), "ts", "seq", *flags).groupBy(
+        key, "event_date", "_kseq"
+    ).agg(
+        F.min("ts").alias("_first"),
+        F.max("ts").alias("_last"),
+        F.count("seq").alias("_n"),
+        *[F.max(name).alias(name) for name, _ in kinds],
     )
     counted = [
-        F.sum(F.when(F.col("seq").isNotNull(), F.col(name)).otherwise(0)).cast("long").alias(name)
+        F.sum(F.when(F.col("_kseq").isNotNull(), F.col(name)).otherwise(0)).cast("long").alias(name)
         for name, _ in kinds
     ]
-    return per_seq.groupBy(key, "event_date").agg(*counted).withColumnRenamed("event_date", "date")
+    return per_seq.groupBy(key, "event_date").agg(
+        F.min("_first").alias("first_ts"),
+        F.max("_last").alias("last_ts"),
+        F.sum("_n").cast("long").alias("rows_with_seq"),
+        *counted,
+    )
+
+
+def daily_event_counts(
+    events: DataFrame, kinds: tuple[tuple[str, EventKind], ...] = SERIES_KINDS, key: str = KEY
+) -> DataFrame:
+    """Per account (NULL is a group) and active UTC day: distinct non-NULL seq of each kind.
+
+    Days with only other events appear with zeros.
+    """
+    summary = account_day_summary(events, kinds, key).where(F.col("event_date").isNotNull())
+    return summary.select(key, F.col("event_date").alias("date"), *[name for name, _ in kinds])
 
 
 def series_spine(daily: DataFrame, days: int = 28, include_anchor: bool = False, key: str = KEY) -> DataFrame:

@@ -6,13 +6,14 @@ joining, so the joins run over per-account aggregates, never over raw events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tiltwatch.functions.parsing import minutes_between_whole_seconds
 from tiltwatch.functions.vocabulary import TILT_COLUMNS
-from tiltwatch.operators.activity import activity_frequency, activity_span
+from tiltwatch.operators.activity import activity_span
 from tiltwatch.operators.follow import DEFAULT_BUCKET_SECONDS, tilt_counts
-from tiltwatch.operators.series import daily_series
+from tiltwatch.operators.series import account_day_summary
 
 KEY = "actor_account_id"
 
@@ -69,29 +70,49 @@ BASE_TABLE_COLUMNS: tuple[str, ...] = (
 )
 
 
-def series_totals(events: DataFrame, days: int = 28) -> DataFrame:
-    """Per account: observed (non-gap) die and exit counts summed over its series."""
-    series = daily_series(events, days=days, fill="none")
-    return series.where(~F.col("null_row")).groupBy(KEY).agg(
-        F.sum("die_count").alias("series_die"), F.sum("leave_world_count").alias("series_leave")
+def account_summary(events: DataFrame, days: int = 28) -> DataFrame:
+    """Per non-NULL account, from one account-day reduction: span, volume, frequency, series totals.
+
+    ``series_die`` / ``series_leave`` sum the observed daily die and exit
+    counts over the ``days`` days before the account's last active day (gap
+    days contribute nothing). The anchor comes from a window over the
+    account's day rows, which number at most the days in the log.
+    """
+    daily = account_day_summary(events.where(F.col(KEY).isNotNull()))
+    anchor = F.max("event_date").over(Window.partitionBy(KEY))
+    in_window = (F.col("event_date") >= F.date_sub(F.col("_anchor"), days)) & (
+        F.col("event_date") <= F.date_sub(F.col("_anchor"), 1)
+    )
+    per_day = daily.withColumn("_anchor", anchor)
+    out = per_day.groupBy(KEY).agg(
+        F.min("first_ts").alias("first_seen"),
+        F.max("last_ts").alias("last_seen"),
+        F.sum("rows_with_seq").cast("long").alias("activity_count"),
+        F.count("event_date").alias("frequency_days"),
+        F.count_distinct(F.trunc("event_date", "month")).alias("frequency_months"),
+        F.sum(F.when(in_window, F.col("die_count")).otherwise(0)).cast("long").alias("series_die"),
+        F.sum(F.when(in_window, F.col("leave_world_count")).otherwise(0)).cast("long").alias("series_leave"),
     )
+    return out.withColumn("minutes_played", minutes_between_whole_seconds(F.col("first_seen"), F.col("last_seen")))
 
 
 def account_features(events: DataFrame, within_s: float = 10, days: int = 28) -> DataFrame:
-    """Unlabelled per-account analytic row: tilt, span, volume, frequency and series totals."""
-    feats = account_tilt_features(events, within_s)
-    freq = activity_frequency(events.where(F.col(KEY).isNotNull()))
-    totals = series_totals(events, days)
-    out = feats.join(freq, KEY, "left").join(totals, KEY, "left")
+    """Unlabelled per-account analytic row: tilt, span, volume, frequency and series totals.
+
+    Two passes over the events: the account-day reduction and the follow window.
+    """
+    summary = account_summary(events, days)
+    tilt = tilt_counts(events, within_s)
+    out = summary.join(tilt, KEY, "left")
     return out.select(
         KEY,
-        *TILT_COLUMNS.values(),
+        *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in TILT_COLUMNS.values()],
         "minutes_played",
         "activity_count",
-        F.coalesce(F.col("frequency_days"), F.lit(0).cast("long")).alias("frequency_days"),
-        F.coalesce(F.col("frequency_months"), F.lit(0).cast("long")).alias("frequency_months"),
-        F.coalesce(F.col("series_die"), F.lit(0).cast("long")).alias("series_die"),
-        F.coalesce(F.col("series_leave"), F.lit(0).cast("long")).alias("series_leave"),
+        "frequency_days",
+        "frequency_months",
+        "series_die",
+        "series_leave",
     )
 
 
