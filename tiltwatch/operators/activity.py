@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.parsing import minutes_between_whole_seconds
-from tiltwatch.operators.sizing import broadcast_if_small
 
 KEY = "actor_account_id"
 
@@ -93,20 +92,22 @@ def monthly_active_accounts(events: DataFrame, key: str = KEY) -> DataFrame:
 def recency_frequency(events: DataFrame, as_of=None, key: str = KEY) -> DataFrame:
     """Per account with a parseable time: last active day, days since it, active days, events.
 
-    ``as_of`` defaults to the latest UTC date in the log, found by a global
-    aggregate (one value) and attached with a single-row cross join.
+    ``as_of`` defaults to the latest UTC date in the log. It is the maximum over
+    the per-account aggregate (the NULL account included), which reuses that
+    aggregate's shuffle instead of scanning the log again, and is attached to
+    every account as a one-row broadcast.
     """
-    rows = events.where(F.col(key).isNotNull())
-    per_account = rows.groupBy(key).agg(
+    per_all = events.groupBy(key).agg(
         F.max("event_date").alias("last_active_date"),
         F.count_distinct("event_date").alias("active_days"),
     )
-    seqs = rows.where(F.col("seq").isNotNull()).select(key, "seq").distinct().groupBy(key).agg(
-        F.count(F.lit(1)).alias("events")
-    )
+    per_account = per_all.where(F.col(key).isNotNull())
+    seqs = events.where(F.col(key).isNotNull() & F.col("seq").isNotNull()).select(key, "seq").distinct().groupBy(
+        key
+    ).agg(F.count(F.lit(1)).alias("events"))
     base = per_account.where(F.col("last_active_date").isNotNull()).join(seqs, key, "left")
     if as_of is None:
-        anchor = events.agg(F.max("event_date").alias("_as_of"))
+        anchor = per_all.agg(F.max("last_active_date").alias("_as_of"))
         base = base.crossJoin(F.broadcast(anchor))
         as_of_col = F.col("_as_of")
     else:
@@ -168,8 +169,9 @@ def weekly_cohort_retention(events: DataFrame, key: str = KEY) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("active"))
     )
     sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
-    # Weeks with any activity: bounded by the log's time span, not its volume.
-    all_weeks = broadcast_if_small(weeks.select("week").distinct())
+    # Weeks with any activity. Four-digit years bound this to about 520,000
+    # Mondays (a few MB) whatever the log's volume, so it is safe to broadcast.
+    all_weeks = F.broadcast(weeks.select("week").distinct())
     grid = sizes.join(all_weeks, F.col("week") >= F.col("cohort_week"))
     out = grid.join(active, ["cohort_week", "week"], "left").select(
         "cohort_week",

@@ -39,13 +39,15 @@ def _known_ids(log_types: DataFrame) -> DataFrame:
 
 
 def line_checks(raw: DataFrame, log_types: DataFrame) -> DataFrame:
-    """Raw lines with one boolean column per defect."""
+    """Raw lines with one boolean column per defect (extra input columns are kept)."""
     lines = raw.withColumn("_id", whole_number("logid")).join(
         _known_ids(log_types), F.col("_id") == F.col("_known_id"), "left"
     )
     ts = event_time("time")
+    extra = [c for c in raw.columns if c not in GAME_LOG_COLUMNS]
     return lines.select(
         *GAME_LOG_COLUMNS,
+        *extra,
         F.col("seq").isNull().alias("null_seq"),
         F.col(KEY).isNull().alias("null_account"),
         F.col("time").isNull().alias("null_time"),
@@ -71,18 +73,23 @@ QUALITY_CHECKS: tuple[str, ...] = (
 def raw_log_quality_report(raw: DataFrame, log_types: DataFrame) -> DataFrame:
     """Per check, the number of raw lines meeting it, as (check, lines) rows.
 
-    The per-line flags are summed in one aggregate; repeated seq and exact
-    copies come from two distinct counts on reduced data.
+    One scan: lines are reduced to distinct lines with their multiplicity
+    (exact copies combine map-side), every check is evaluated once per
+    distinct line and weighted by it, and repeated seq come from a second
+    aggregation over the already reduced lines.
     """
-    flags = line_checks(raw, log_types)
-    sums = flags.agg(
-        F.count(F.lit(1)).alias("total"),
-        *[F.sum(F.col(c).cast("long")).alias(c) for c in QUALITY_CHECKS[1:7]],
-        F.count("seq").alias("_with_seq"),
-    )
-    distinct_seq = raw.where(F.col("seq").isNotNull()).select("seq").distinct().agg(F.count(F.lit(1)).alias("_seqs"))
-    distinct_lines = dedupe_lines(raw).agg(F.count(F.lit(1)).alias("_lines"))
-    one = sums.crossJoin(distinct_seq).crossJoin(distinct_lines)
+    lines = raw.groupBy(*GAME_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    flags = line_checks(lines.select(*GAME_LOG_COLUMNS, "_n"), log_types)
+    weighted = flags.agg(
+        F.sum("_n").alias("total"),
+        *[F.sum(F.when(F.col(c), F.col("_n")).otherwise(0)).alias(c) for c in QUALITY_CHECKS[1:7]],
+        F.sum(F.when(F.col("seq").isNotNull(), F.col("_n")).otherwise(0)).alias("_with_seq"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+    seqs = lines.where(F.col("seq").isNotNull()).groupBy("seq").agg(F.count(F.lit(1)).alias("_x")).agg(
+        F.count(F.lit(1)).alias("_seqs")
+    )
+    one = weighted.crossJoin(seqs)
     one = one.withColumn("repeated_seq", F.col("_with_seq") - F.col("_seqs")).withColumn(
         "exact_copies", F.col("total") - F.col("_lines")
     )
