@@ -26,8 +26,11 @@ from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKi
 
 MICROS = 1_000_000
 
-# Width of the time buckets that split each account's window partitions.
-DEFAULT_BUCKET_SECONDS = 3600
+# Width of the time buckets that split each account's window partitions (at
+# least the follow window). Narrow buckets bound the rows of a busy account in
+# one window partition; the price is copying setbacks from the last ``W``
+# seconds of each bucket, about W / bucket of them.
+DEFAULT_BUCKET_SECONDS = 600
 
 
 def _bucket_micros(horizon_s: float, bucket_s: float) -> int:
@@ -206,7 +209,7 @@ def exit_latency_histogram(
     key: str = "actor_account_id",
 ) -> DataFrame:
     """Exits per kind and whole-second bucket of the gap back to the latest trigger, 0..max_s."""
-    gaps = latest_trigger_gaps(events, triggers, outcome, max_s, DEFAULT_BUCKET_SECONDS, key)
+    gaps = latest_trigger_gaps(events, triggers, outcome, max_s, max(DEFAULT_BUCKET_SECONDS, 10 * max_s), key)
     per_exit = gaps.where(F.col("seq").isNotNull()).groupBy(key, "seq").agg(
         *[F.min(f"gap_{k.name}_us").alias(k.name) for k in triggers]
     )

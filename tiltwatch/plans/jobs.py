@@ -428,13 +428,13 @@ def incremental_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, staging, aside = f"{root}/table", f"{root}/staging", f"{root}/set_aside"
     lt, lc = tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir)
     main = consolidate(tables.game_log(spark, tables_dir), lt, lc)
-    store.merge_by_seq(spark, main, 0, table, staging, aside)
+    store.merge_by_seq(spark, main, 0, table, staging, aside, "game_log")
     delivery_path = f"{root}/delivery"
     landing.read_event_shards(tables.landing_files(spark, tables_dir)).drop("shard").write.mode("overwrite").parquet(
         delivery_path
     )
     delivery = consolidate(spark.read.parquet(delivery_path), lt, lc)
-    store.merge_by_seq(spark, delivery, 1, table, staging, aside)
+    store.merge_by_seq(spark, delivery, 1, table, staging, aside, "landing")
     return store.read_merged(spark, table)
 
 
