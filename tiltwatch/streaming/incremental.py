@@ -59,18 +59,24 @@ def upsert_by_key(
     keys: Sequence[str],
     replaced_keys: DataFrame | None = None,
     buckets: int = BUCKETS,
+    bucket_keys: Sequence[str] | None = None,
 ) -> None:
     """Replace the rows of ``replaced_keys`` (default: the keys in ``updates``) with ``updates``.
 
+    Rows are bucketed by ``bucket_keys`` (default ``keys``), which must be a
+    subset of ``keys``; bucketing by a leading key keeps all rows of it in
+    one bucket for later pruned reads.
+
     Only hash buckets holding a replaced key are read and rewritten; the
     merged buckets go through a staging copy, because a dataset cannot be
     overwritten while it is being read. Results here only grow per key (a key
     that had rows keeps some), so every touched bucket that held rows is
     rewritten.
     """
+    bucket_keys = list(bucket_keys or keys)
     replaced_keys = (replaced_keys if replaced_keys is not None else updates).select(*keys).distinct()
-    new_rows = updates.withColumn(BUCKET_COL, key_bucket(keys, buckets))
-    touched = replaced_keys.select(key_bucket(keys, buckets).alias(BUCKET_COL)).distinct()
+    new_rows = updates.withColumn(BUCKET_COL, key_bucket(bucket_keys, buckets))
+    touched = replaced_keys.select(key_bucket(bucket_keys, buckets).alias(BUCKET_COL)).distinct()
     stored = try_read(spark, table_path, new_rows.schema)
     if stored is not None:
         kept = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
