@@ -43,16 +43,31 @@ def holdout_flag(key: str = KEY):
 
 
 def model_features(table: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
-    """Add ``f_<col>`` = log(1 + col) for each feature and a derived exit-per-day rate."""
+    """Add ``f_<col>`` = log(1 + col) for each feature plus scale-free ratios.
+
+    The ratios (events per active day, share of recent deaths and exits, active
+    days per day of span) carry over between logs of different lengths, which
+    matters when a model trained on one log scores another delivery.
+    """
     out = table
     for c in columns:
         out = out.withColumn(f"f_{c}", F.log1p(F.greatest(F.coalesce(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0))))
-    per_day = F.col("activity_count") / F.greatest(F.col("frequency_days"), F.lit(1))
-    return out.withColumn("f_rate", F.log1p(F.coalesce(per_day.cast("double"), F.lit(0.0))))
+
+    def num(c):
+        return F.coalesce(F.col(c).cast("double"), F.lit(0.0))
+
+    per_day = num("activity_count") / F.greatest(num("frequency_days"), F.lit(1.0))
+    recent = (num("series_die") + num("series_leave") + 1.0) / (num("activity_count") + 1.0)
+    span_days = F.greatest(num("minutes_played") / 1440.0, F.lit(1.0))
+    return (
+        out.withColumn("f_rate", F.log1p(per_day))
+        .withColumn("f_recent_share", F.log(recent))
+        .withColumn("f_day_density", num("frequency_days") / span_days)
+    )
 
 
 def feature_names(columns: Sequence[str] = FEATURE_COLUMNS) -> list[str]:
-    return [f"f_{c}" for c in columns] + ["f_rate"]
+    return [f"f_{c}" for c in columns] + ["f_rate", "f_recent_share", "f_day_density"]
 
 
 def churn_training_rows(table: DataFrame) -> DataFrame:
