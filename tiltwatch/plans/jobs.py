@@ -63,34 +63,42 @@ def activity_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account, labelled or not: first and last time, last active day, play span and volume."""
     return activity.account_activity_summary(decoded_events(spark, tables_dir))
 
 
 def daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active accounts and rows per UTC day."""
     return activity.daily_active_accounts(decoded_events(spark, tables_dir))
 
 
 def monthly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active accounts and account-days per calendar month."""
     return activity.monthly_active_accounts(decoded_events(spark, tables_dir))
 
 
 def weekly_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each first-seen week's accounts active again k weeks later."""
     return activity.weekly_cohort_retention(decoded_events(spark, tables_dir))
 
 
 def recency_frequency_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days since last activity (relative to the log's last day), active days and events per account."""
     return activity.recency_frequency(decoded_events(spark, tables_dir))
 
 
 def event_type_counts_per_account(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct events per account and event name, in long format."""
     return activity.event_type_counts(decoded_events(spark, tables_dir))
 
 
 def daily_event_totals_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts per day and event name, per day, and in total."""
     return activity.daily_event_totals_rollup(decoded_events(spark, tables_dir))
 
 
 def top_accounts_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 accounts with the most events, ranked."""
     return activity.top_accounts(decoded_events(spark, tables_dir), k=20)
 
 
@@ -114,18 +122,22 @@ def _single_kind(spark: SparkSession, tables_dir: str, kind: EventKind, column:
 
 
 def exits_after_death(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per account, distinct exits within the follow window after one of its deaths."""
     return _single_kind(spark, tables_dir, SETBACKS[0], "count_die_tilt", within_s)
 
 
 def exits_after_broken_item(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per account, distinct exits within the follow window after a failed item transformation."""
     return _single_kind(spark, tables_dir, SETBACKS[1], "count_broke_item_tilt", within_s)
 
 
 def exits_after_solo_duel_loss(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per account, distinct exits within the follow window after a lost solo duel."""
     return _single_kind(spark, tables_dir, SETBACKS[2], "lost_duel_pc_tilt", within_s)
 
 
 def exits_after_team_duel_loss(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per account, distinct exits within the follow window after a lost team duel."""
     return _single_kind(spark, tables_dir, SETBACKS[3], "lost_duel_team_tilt", within_s)
 
 
@@ -160,22 +172,27 @@ def daily_event_series(spark: SparkSession, tables_dir: str, days: int = 28) ->
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account and active day, distinct events of the five series kinds (zero when none)."""
     return series.daily_event_counts(decoded_events(spark, tables_dir))
 
 
 def daily_series_unfilled(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """The 28-day series before gap filling: gap days keep NULL counts."""
     return series.daily_series(decoded_events(spark, tables_dir), days=days, fill="none")
 
 
 def daily_series_zero_fill(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """The 28-day series with gap days counted as zero."""
     return series.daily_series(decoded_events(spark, tables_dir), days=days, fill="zero")
 
 
 def daily_series_with_anchor(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """The gap-filled 28-day series ending on, not before, the last active day."""
     return series.daily_series(decoded_events(spark, tables_dir), days=days, include_anchor=True)
 
 
 def daily_series_wide(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
+    """One row per account with its gap-filled series as ordered 28-element arrays."""
     return series.series_wide(series.daily_series(decoded_events(spark, tables_dir), days=days))
 
 
@@ -192,14 +209,17 @@ def account_base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw log without exact re-sent copies."""
     return quality.dedupe_lines(tables.game_log(spark, tables_dir))
 
 
 def duplicate_log_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seq numbers carried by several raw lines, with how many distinct variants."""
     return quality.duplicate_seqs(tables.game_log(spark, tables_dir))
 
 
 def raw_log_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts of each kind of defect in the raw log lines."""
     return quality.raw_log_quality_report(tables.game_log(spark, tables_dir), tables.log_types(spark, tables_dir))
 
 
@@ -223,30 +243,37 @@ def quarantine_bad_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unknown_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw event-type ids without a dictionary entry, with their line counts."""
     return quality.unknown_log_ids(tables.game_log(spark, tables_dir), tables.log_types(spark, tables_dir))
 
 
 def undecoded_detail_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(category, raw code) pairs the code dictionary cannot resolve."""
     return quality.undecoded_detail_codes(consolidated(spark, tables_dir))
 
 
 def decoded_outcome_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and accounts per decoded event name and outcome, to audit decoding."""
     return quality.decoded_outcome_counts(consolidated(spark, tables_dir))
 
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines logged more than an hour behind their account's earlier-seq lines."""
     return quality.late_arrivals(tables.game_log(spark, tables_dir))
 
 
 def conflicting_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts whose label lines disagree."""
     return quality.conflicting_labels(tables.churn_labels(spark, tables_dir))
 
 
 def label_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Label lines reconciled with log accounts: missing, extra, repeated, conflicting."""
     return quality.label_coverage_report(tables.game_log(spark, tables_dir), tables.churn_labels(spark, tables_dir))
 
 
 def dictionary_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated event-type ids and missing or unused code categories."""
     return quality.dictionary_consistency(tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir))
 
 
@@ -254,10 +281,12 @@ def dictionary_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trigger_exit_pairs(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Every setback paired with an exit of the same account within the window, for audit."""
     return follow.trigger_outcome_pairs(decoded_events(spark, tables_dir), SETBACKS, EXIT, within_s)
 
 
 def exit_latency_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exits per setback kind by whole seconds back to the latest setback, up to a minute."""
     return follow.exit_latency_histogram(decoded_events(spark, tables_dir))
 
 
@@ -274,7 +303,8 @@ def tilt_share_of_exits(spark: SparkSession, tables_dir: str, within_s: float =
     tilted = follow.qualifying_outcomes(events, SETBACKS, EXIT, within_s).groupBy(KEY).agg(
         F.count(F.lit(1)).alias("tilt_exits")
     )
-    out = exits.join(tilted, KEY, "left").withColumn("tilt_exits", F.coalesce(F.col("tilt_exits"), F.lit(0).cast("long")))
+    out = exits.join(tilted, KEY, "left")
+    out = out.withColumn("tilt_exits", F.coalesce(F.col("tilt_exits"), F.lit(0).cast("long")))
     return out.select(KEY, "exits", "tilt_exits", (F.col("tilt_exits") / F.col("exits")).alias("tilt_share"))
 
 
@@ -317,10 +347,12 @@ def follow_counts_window_sweep(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def account_sessions(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Play sessions per account, split by more than 30 minutes of silence."""
     return sessions.account_sessions(decoded_events(spark, tables_dir), gap_minutes)
 
 
 def session_stats_per_account(spark: SparkSession, tables_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Per account: number of sessions and their total, mean and longest minutes."""
     return sessions.session_stats(sessions.account_sessions(decoded_events(spark, tables_dir), gap_minutes))
 
 
@@ -328,10 +360,12 @@ def session_stats_per_account(spark: SparkSession, tables_dir: str, gap_minutes:
 
 
 def approx_daily_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct active accounts per UTC day (HyperLogLog)."""
     return approx.approx_daily_active_accounts(decoded_events(spark, tables_dir))
 
 
 def approx_accounts_per_event_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct accounts per event name (HyperLogLog)."""
     return approx.approx_accounts_per_event_type(decoded_events(spark, tables_dir))
 
 
@@ -343,6 +377,7 @@ def approx_session_length_quantiles(spark: SparkSession, tables_dir: str, gap_mi
 
 
 def approx_frequent_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts holding at least 1% of decoded events (likely bots), with their shares."""
     return approx.heavy_accounts(decoded_events(spark, tables_dir), 0.01)
 
 
@@ -383,6 +418,7 @@ def ingest_landing_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def shard_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each member of the event archives: read, rejected or with a deviating header, and its lines."""
     return landing.shard_report(tables.landing_files(spark, tables_dir))
 
 
@@ -478,6 +514,7 @@ def churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def survival_time_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted survival days per labelled account from a model trained on non-holdout accounts."""
     return models.survival_days_regression(_base_table(spark, tables_dir))
 
 
