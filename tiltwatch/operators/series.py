@@ -161,3 +161,8 @@ def series_wide(series: DataFrame, key: str = KEY) -> DataFrame:
         F.size(F.filter("_rows", lambda r: r["null_row"])).cast("int").alias("gaps"),
         *arrays,
     )
+
+
+def order_series(series: DataFrame, key: str = KEY) -> DataFrame:
+    """Presentation order: by day index, then account. A stored table keeps no order, so sort on read."""
+    return series.orderBy("rn", key)
