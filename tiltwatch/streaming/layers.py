@@ -39,6 +39,11 @@ from tiltwatch.streaming.incremental import BATCH_COL, BUCKET_COL, key_bucket
 KEY = "actor_account_id"
 DAY_KEYS = [KEY, "event_date"]
 
+# Hash buckets of the layer and result tables. The layers hold per-account-day
+# rows, far fewer than events, so a few large buckets keep file counts low
+# while an upsert still rewrites only the buckets a batch touches.
+LAYER_BUCKETS = 16
+
 STORE_SCHEMA = T.StructType(
     [T.StructField(c, T.IntegerType() if c == "Code" else T.StringType()) for c in CONSOLIDATED_COLUMNS]
     + [T.StructField("event_date", T.DateType()), T.StructField(BATCH_COL, T.LongType())]
@@ -124,7 +129,9 @@ def update_layers(
 
     # Layer A: summaries of the touched account-days.
     summary = series.account_day_summary(read_account_days(spark, layers, touched))
-    incremental.upsert_by_key(spark, summary, layers.days, DAY_KEYS, replaced_keys=touched, bucket_keys=[KEY])
+    incremental.upsert_by_key(
+        spark, summary, layers.days, DAY_KEYS, replaced_keys=touched, buckets=LAYER_BUCKETS, bucket_keys=[KEY]
+    )
 
     if with_exits:
         # Layer B: exits on touched days and the day after, from rows of the day before to the day after.
@@ -142,7 +149,7 @@ def update_layers(
         any_kind = reduce(lambda a, b: a | b, [F.col(k.name) == 1 for k in SETBACKS])
         exits = exits.where(any_kind).join(exit_days, DAY_KEYS, "left_semi")
         incremental.upsert_by_key(
-            spark, exits, layers.exits, DAY_KEYS, replaced_keys=exit_days, bucket_keys=[KEY]
+            spark, exits, layers.exits, DAY_KEYS, replaced_keys=exit_days, buckets=LAYER_BUCKETS, bucket_keys=[KEY]
         )
     return touched.select(KEY).distinct()
 
@@ -152,8 +159,8 @@ def _layer_rows(spark: SparkSession, path: str, schema: T.StructType, accounts:
     table = incremental.try_read(spark, path, schema)
     if table is None:
         return None
-    # At most BUCKETS rows, so broadcasting is always safe; it also lets the scan prune buckets.
-    parts = F.broadcast(accounts.select(key_bucket([KEY]).alias(BUCKET_COL)).distinct())
+    # At most LAYER_BUCKETS rows, so broadcasting is always safe; it also lets the scan prune buckets.
+    parts = F.broadcast(accounts.select(key_bucket([KEY], LAYER_BUCKETS).alias(BUCKET_COL)).distinct())
     rows = table.join(parts, BUCKET_COL, "left_semi")
     return rows.join(accounts, _null_safe(rows, accounts, [KEY]), "left_semi").drop(BUCKET_COL)
 
@@ -207,6 +214,8 @@ def refresh_accounts(
     if labels is not None:
         exits = _layer_rows(spark, layers.exits, EXITS_SCHEMA, accounts)
         incremental.upsert_by_key(spark, churn_from_layers(days, exits, labels), layers.churn, [KEY],
-                                  replaced_keys=accounts)
+                                  replaced_keys=accounts, buckets=LAYER_BUCKETS)
     if want_series:
-        incremental.upsert_by_key(spark, series_from_layers(days), layers.series, [KEY], replaced_keys=accounts)
+        incremental.upsert_by_key(
+            spark, series_from_layers(days), layers.series, [KEY], replaced_keys=accounts, buckets=LAYER_BUCKETS
+        )
