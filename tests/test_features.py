@@ -8,6 +8,7 @@ from helpers import as_set, decoded
 from tiltwatch.operators import activity, series
 from tiltwatch.plans import features
 
+# Made-up decoded events for the test; the trailing comments say what each row probes.
 EVENTS = [
     ("1", "A", "2016-03-30 10:00:00.000", "Die", None),
     ("2", "A", "2016-03-30 10:00:04.000", "Die", None),  # second trigger before the same exit
@@ -28,6 +29,7 @@ EVENTS = [
     ("17", None, "2016-04-01 00:00:00.000", "Die", None),  # NULL account
     ("18", "D", None, "Die", None),  # NULL time
 ]
+# Made-up labels; E has no events and C has no label.
 LABELS = [("A", "1", "12"), ("B", "0", "90"), ("D", "0", "5"), ("E", "1", "3")]
 
 

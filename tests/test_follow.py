@@ -15,6 +15,7 @@ BASE = dt.datetime(2017, 1, 2, 23, 59, 0)
 
 
 def random_log(seed: int, n: int = 400):
+    """A made-up log with ties, edge gaps, repeated and NULL seq, NULL accounts and bad times."""
     rng = random.Random(seed)
     rows = []
     for i in range(n):

@@ -58,7 +58,7 @@ def replace_table(df: DataFrame, name: str, location: str, max_rows_per_file: in
         writer = writer.option("maxRecordsPerFile", max_rows_per_file)
     writer.parquet(location)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")
+    spark.catalog.createTable(name, path=location, source="parquet", schema=df.schema)
     return spark.table(name)
 
 
