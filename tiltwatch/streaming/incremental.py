@@ -125,3 +125,15 @@ def recompute_for_keys(
     history = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
     history = history.join(affected, _null_safe(history, affected, keys), "left_semi").drop(BUCKET_COL, BATCH_COL)
     upsert_by_key(spark, compute(history), result_path, keys, replaced_keys=affected, buckets=buckets)
+
+
+def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The newest version of each key among rows written per batch (``batch_id`` decides).
+
+    Update-mode aggregations emit a key's full current value each time it
+    changes, so a sink can append those rows under their batch id (cheap,
+    idempotent) and readers keep the last one per key.
+    """
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
+    newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
+    return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
