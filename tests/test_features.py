@@ -136,3 +136,8 @@ def test_series_variants(events):
     wide = series.series_wide(series.daily_series(events))
     a = wide.where("actor_account_id = 'A'").first()
     assert a["first_date"] == dt.date(2016, 3, 9) and len(a["die_counts"]) == 28 and a["gaps"] == 24
+
+
+def test_order_series_sorts_by_day_index(events):
+    rows = series.order_series(series.daily_series(events)).collect()
+    assert [r["rn"] for r in rows] == sorted(r["rn"] for r in rows)

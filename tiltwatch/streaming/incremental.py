@@ -92,11 +92,6 @@ def upsert_by_key(
     )
 
 
-def read_keyed(spark: SparkSession, table_path: str, schema) -> DataFrame | None:
-    df = try_read(spark, table_path, schema)
-    return None if df is None else df.drop(BUCKET_COL)
-
-
 def recompute_for_keys(
     spark: SparkSession,
     batch: DataFrame,
