@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from helpers import as_set, decoded
 from tiltwatch.operators import activity, series
@@ -141,3 +142,16 @@ def test_series_variants(events):
 def test_order_series_sorts_by_day_index(events):
     rows = series.order_series(series.daily_series(events)).collect()
     assert [r["rn"] for r in rows] == sorted(r["rn"] for r in rows)
+
+
+def test_one_sort_fill_equals_forward_then_backward(events):
+    aligned = series.daily_series(events, fill="none")
+    one = series.fill_gaps(aligned)
+    fwd = series.forward_fill(aligned)
+    bwd = series.backward_fill(aligned)
+    both = fwd.alias("f").join(bwd.alias("b"), ["actor_account_id", "date"], "left")
+    two = both.select(
+        "actor_account_id", "date", "f.rn", "f.null_row",
+        *[F.coalesce(F.col(f"f.{c}"), F.col(f"b.{c}")).alias(c) for c in series.COUNT_COLUMNS],
+    )
+    assert as_set(one, *SERIES_COLS) == as_set(two, *SERIES_COLS)

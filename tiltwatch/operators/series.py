@@ -106,11 +106,28 @@ def aligned_series(daily: DataFrame, days: int = 28, include_anchor: bool = Fals
     return joined.select(key, "date", "rn", F.col("_seen").isNull().alias("null_row"), *COUNT_COLUMNS)
 
 
+def forward_fill(series: DataFrame, columns=COUNT_COLUMNS, key: str = KEY, order: str = "rn") -> DataFrame:
+    """Carry each column's latest non-NULL value forward within the account."""
+    ahead = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return series.select(
+        *[F.last(c, ignorenulls=True).over(ahead).alias(c) if c in columns else F.col(c) for c in series.columns]
+    )
+
+
+def backward_fill(series: DataFrame, columns=COUNT_COLUMNS, key: str = KEY, order: str = "rn") -> DataFrame:
+    """Take each column's nearest later non-NULL value within the account."""
+    behind = Window.partitionBy(key).orderBy(order).rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return series.select(
+        *[F.first(c, ignorenulls=True).over(behind).alias(c) if c in columns else F.col(c) for c in series.columns]
+    )
+
+
 def fill_gaps(series: DataFrame, columns=COUNT_COLUMNS, key: str = KEY, order: str = "rn") -> DataFrame:
     """Forward-fill each column within the account, then back-fill leading gaps.
 
-    After a forward fill only leading gaps are left, and they all take the
-    first non-NULL value of the partition, so one ascending sort serves both.
+    Equal to ``coalesce(forward_fill, backward_fill)``, but after a forward
+    fill only leading gaps are left, and they all take the first non-NULL
+    value of the partition, so one ascending sort serves both.
     """
     ahead = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
