@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwatch.llm import near_dedup
+from tiltwatch.llm import near_dedup, suffix_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -19,3 +19,16 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its shingle count, near-duplicate group and whether it is the one to keep."""
     return near_dedup.near_duplicate_groups(spark, _table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: bytes covered by earlier copies of 100-byte strings, and a digest of what remains."""
+    found = suffix_dedup.remove_repeated_passages(spark, _table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
+    return found.select(
+        "doc_id",
+        (F.length("kept") + n_removed).cast("bigint").alias("n_bytes"),
+        n_removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
