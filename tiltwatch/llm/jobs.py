@@ -6,10 +6,12 @@ Every job takes ``(spark, tables_dir)`` and reads whole tables: ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwatch.llm import near_dedup, suffix_dedup
+from tiltwatch.llm import decontaminate, near_dedup, packing, suffix_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -32,3 +34,30 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in passages of benchmark items, and of which items."""
+    found = decontaminate.find_benchmark_passages(
+        spark, _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    )
+    items = F.array_sort(F.array_distinct(F.transform("matches", lambda m: m.item_id.cast("string"))))
+    n_hit = decontaminate.words_hit(F.col("matches"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size(items).cast("bigint").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Per piece of a document: where it lies in the packed training sequences, and a checksum of its token ids.
+
+    The vocabulary defaults to ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
