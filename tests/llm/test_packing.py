@@ -31,7 +31,7 @@ def test_round_trip(spark, make_docs, tokenizer_file):
         ends = np.cumsum([0] + [parts[o] for o in sorted(parts)])
         assert ends[:-1].tolist() == sorted(parts) and ends[-1] <= 1024
         sums.append(ends[-1])
-    assert sum(sums) > 0.97 * 1024 * len(sums)
+    assert sum(sums) > 0.99 * 1024 * len(sums)
 
 
 def test_missing_and_repeated_ids_and_no_rows(spark, make_docs, tokenizer_file):
@@ -52,4 +52,4 @@ def test_differencing_levels_windows():
     totals = [total for total, _ in differencing(sizes, 100)]
     assert sum(totals) == sum(sizes) and max(totals) - min(totals) <= 3
     for items in (spread([600, 600, 600], 1024), spread([1024] * 4, 1024)):
-        assert all(len(window) == 1 for window in items)
+        assert all(len(window) == 1 for _, window in items)

@@ -133,7 +133,7 @@ def _search(broadcast, keep_text: bool):
     codes = word_codes(SEPARATORS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = broadcast.value
+        items = Items(**broadcast.value)
         openings = items.openings()
         for batch in batches:
             for first, data, bounds in utf8_slices(batch.column(1)):
@@ -193,9 +193,9 @@ def find_benchmark_passages(
     """
     found = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("body"))
     items = benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col).cast("string")).dropna()
-    blocks = [spark.sparkContext.broadcast(block) for block in _blocks(items, window)]
+    blocks = [spark.sparkContext.broadcast(vars(block)) for block in _blocks(items, window)]
     kinds = f"id bigint, body string, n_words bigint, matches {MATCHES}"
-    for number, block in enumerate(blocks or [spark.sparkContext.broadcast(Items.read([0], [""], window))]):
+    for number, block in enumerate(blocks or [spark.sparkContext.broadcast(vars(Items.read([0], [""], window)))]):
         found = found.mapInArrow(_search(block, keep_text=number + 1 < len(blocks)), kinds)
     return found.select(F.col("id").alias(id_col), "n_words", "matches")
 

@@ -4,7 +4,8 @@ Documents are cut into full windows; what remains of each is spread over shared
 windows by Karmarkar-Karp differencing. Every remainder starts as a partition
 with one filled window; the two partitions with the largest imbalance are
 merged again and again, the fullest windows of one onto the emptiest of the other.
-If a window comes out over capacity, the remainders are spread over more windows.
+If a window comes out over capacity, the remainders are spread over more windows,
+and text held back for this fills them up.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import functions as F
 from tiltwatch.functions.shipping import ship_with_tasks
 
 #: Tokens that are packed together; a task holds so many at a time, and one document more.
-GROUP_TOKENS = 1 << 22
-#: One full window in so many is cut by halves into pieces that level the shared ones.
-LEVELLING = 16
+GROUP_TOKENS = 1 << 21
+#: One in so many of the tokens in shared windows is held back to fill them up.
+HELD_BACK = 16
 
 #: How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -91,60 +92,65 @@ def differencing(sizes: list[int], windows: int) -> list[tuple[int, list[int]]]:
         if len(a) < len(b):
             a, b = b, a
         overlap = max(0, len(a) + len(b) - windows)
-        if len(b) == 1 and not overlap:
-            bisect.insort(a, b[0], key=lambda x: x[0])
-            heapq.heappush(heap, (a[0][0] - (a[-1][0] if len(a) == windows else 0), turn, a))
-            turn += 1
-            continue
         # the emptiest filled windows of one meet the emptiest of the other only where no empty window is left
         free, shared = b[: len(b) - overlap], b[len(b) - overlap :]
-        kept, met = a[: len(a) - overlap], a[len(a) - overlap :]
-        joined = [(x[0] + y[0], (x[1], y[1])) for x, y in zip(met, reversed(shared))]
-        merged = sorted(kept + free + joined, key=lambda x: x[0])
+        merged, met = a[: len(a) - overlap], a[len(a) - overlap :]
+        placed = free + [(x[0] + y[0], (x[1], y[1])) for x, y in zip(met, reversed(shared))]
+        if len(placed) < 16:
+            for window in placed:
+                bisect.insort(merged, window, key=lambda x: x[0])
+        else:
+            merged = sorted(merged + placed, key=lambda x: x[0])
         least = merged[-1][0] if len(merged) == windows else 0
         heapq.heappush(heap, (merged[0][0] - least, turn, merged))
         turn += 1
     return [(-total, list(_flat(items))) for total, items in heap[0][2]] if heap else []
 
 
-def spread(sizes: list[int], capacity: int) -> list[list[int]]:
-    """Items by window, in as few nearly equal windows as differencing finds for this capacity."""
+def spread(sizes: list[int], capacity: int) -> list[tuple[int, list[int]]]:
+    """Items by window, in nearly equal windows; over more of them as long as one exceeds ``capacity``."""
     windows = max(1, -(-sum(sizes) // capacity))
     while True:
         found = differencing(sizes, windows)
-        over = sum(max(0, total - capacity) for total, _ in found)
-        if not over:
-            return [items for _, items in found]
-        windows += max(1, over // capacity)
-
-
-def halves(size: int) -> Iterator[int]:
-    """Half of ``size``, half of the rest and so on, down to single tokens."""
-    while size > 1:
-        yield size - size // 2
-        size //= 2
-    yield size
+        fullest = max((total for total, _ in found), default=0)
+        if fullest <= capacity:
+            return found
+        windows = max(windows + 1, windows * fullest // capacity)
 
 
 def cut_and_place(lengths: list[int], capacity: int) -> Iterator[tuple[int, int, int, int, int]]:
-    """Pieces of documents of the given lengths: document, start, length, sequence, offset in it."""
-    pieces, full, sequence = [], 0, 0
+    """Pieces of documents of the given lengths: document, start, length, sequence, offset in it.
+
+    Some full windows, or long remainders where there are none, are held back
+    and cut to fill what differencing leaves free in the shared windows.
+    """
+    full, rest = [], []
     for document, length in enumerate(lengths):
         whole = length - length % capacity
-        for start in range(0, whole, capacity):
-            full += 1
-            if full % LEVELLING:
-                yield document, start, capacity, sequence, 0
-                sequence += 1
-            else:
-                for size in halves(capacity):
-                    pieces.append((document, start, size))
-                    start += size
+        full += [(document, start, capacity) for start in range(0, whole, capacity)]
         if whole < length:
-            pieces.append((document, whole, length - whole))
-    for window in spread([piece[2] for piece in pieces], capacity) if pieces else []:
+            rest.append((document, whole, length - whole))
+    rest.sort(key=lambda piece: piece[2])
+    wanted, held = sum(piece[2] for piece in rest) // HELD_BACK, []
+    while wanted > 0:
+        held.append((full or rest).pop())
+        wanted -= held[-1][2]
+    sequence = 0
+    for document, start, size in full:
+        yield document, start, size, sequence, 0
+        sequence += 1
+    shared = [(total, [rest[n] for n in window]) for total, window in spread([piece[2] for piece in rest], capacity)]
+    while shared or held:
+        total, window = shared.pop() if shared else (0, [])
+        while held and total < capacity:
+            document, start, size = held.pop()
+            part = min(size, capacity - total)
+            window.append((document, start, part))
+            total += part
+            if part < size:
+                held.append((document, start + part, size - part))
         offset = 0
-        for document, start, size in (pieces[n] for n in window):
+        for document, start, size in window:
             yield document, start, size, sequence, offset
             offset += size
         sequence += 1
