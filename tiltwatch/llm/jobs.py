@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwatch.llm import decontaminate, near_dedup, packing, suffix_dedup
+from tiltwatch.llm import decontaminate, language_id, near_dedup, packing, suffix_dedup
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +61,15 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_file: str |
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer_file)
     return pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+
+
+def held_out(doc_id: str = "doc_id") -> Column:
+    """A fixed quarter of the documents that no model of this module learns from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 4 == 2, F.lit(False))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its predicted language; documents that are held out can measure the error."""
+    docs = _table(spark, tables_dir, "documents")
+    found = language_id.identify_languages(docs, docs.where(~held_out()))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
