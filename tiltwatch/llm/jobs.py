@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwatch.llm import decontaminate, language_id, near_dedup, packing, suffix_dedup
+from tiltwatch.llm import chat, decontaminate, language_id, near_dedup, packing, suffix_dedup, url_filter, vector_search
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,3 +73,41 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents")
     found = language_id.identify_languages(docs, docs.where(~held_out()))
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def chat_transcripts(conversations: DataFrame) -> DataFrame:
+    """Per conversation: checksums of its turns and of the text under the loss mask, read back from the rendered form.
+
+    ``conversations`` has a row per message: conv_id, turn, role, text.
+    """
+    events = conversations.select("conv_id", F.col("turn").alias("seq"), "turn", F.lit("message").alias("kind"), "role", "text")
+    rendered = chat.format_conversations(chat.fold_events(events))
+    lines = F.transform(chat.read_turns(F.col("formatted")), lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    answers = chat.text_under_mask(F.col("formatted"), F.col("loss_spans"))
+    return rendered.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length(answers).cast("bigint").alias("loss_chars"),
+        F.sha2(answers, 256).alias("loss_sha256"),
+        F.length("formatted").cast("bigint").alias("formatted_chars"),
+    )
+
+
+#: Host, path and verdict of the rules for crawled pages.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per page: host, path, the deciding rule and the verdict on its url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = _table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filter.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the highest inner product of components in steps of 1/1024."""
+    rows = _table(spark, tables_dir, "embeddings")
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
+    steps = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("steps"))
+    return vector_search.nearest_vectors(spark, steps, steps.where("vec_id % 100 = 0"), "vec_id", "steps")
