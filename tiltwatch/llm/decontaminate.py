@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tiltwatch.functions.shipping import ship_with_tasks
 from tiltwatch.llm.suffix_dedup import merged_spans
@@ -28,7 +29,7 @@ BLOCK_WORDS = 1 << 21
 #: First words by which suffixes are chosen.
 OPENING = 4
 
-MATCHES = "array<struct<item_id: bigint, start: bigint, words: bigint>>"
+MATCHES = ArrayType(StructType([StructField(name, LongType()) for name in ("item_id", "start", "words")]))
 
 
 @dataclass
@@ -188,13 +189,14 @@ def find_benchmark_passages(
     words; a start counts the document's words before it).
 
     Null texts have no words. Items without an id or text are left out. Rows
-    that repeat an id are searched each on its own. A benchmark larger than
+    that repeat an id are searched each on its own. ``id_col`` may have any type,
+    a struct of all columns too. A benchmark larger than
     BLOCK_WORDS is searched block by block.
     """
-    found = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("body"))
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
     items = benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col).cast("string")).dropna()
     blocks = [spark.sparkContext.broadcast(vars(block)) for block in _blocks(items, window)]
-    kinds = f"id bigint, body string, n_words bigint, matches {MATCHES}"
+    kinds = StructType().add("id", docs.schema[id_col].dataType).add("body", "string").add("n_words", "long").add("matches", MATCHES)
     for number, block in enumerate(blocks or [spark.sparkContext.broadcast(vars(Items.read([0], [""], window)))]):
         found = found.mapInArrow(_search(block, keep_text=number + 1 < len(blocks)), kinds)
     return found.select(F.col("id").alias(id_col), "n_words", "matches")

@@ -11,7 +11,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiltwatch.llm import chat, decontaminate, language_id, near_dedup, packing, suffix_dedup, url_filter, vector_search
+from tiltwatch.llm import (
+    chat,
+    decontaminate,
+    language_id,
+    near_dedup,
+    packing,
+    quality,
+    suffix_dedup,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +122,16 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('inf'))"
     steps = rows.where(finite).select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024)).alias("steps"))
     return vector_search.nearest_vectors(spark, steps, steps.where("vec_id % 100 = 0"), "vec_id", "steps")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: its quality by text and by page metadata, both together, and whether to keep it."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    return quality.score_quality(docs, labels.where(~held_out())).withColumn("held_out", held_out())
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: expected severity of toxic language, likeliest grade, and whether it counts as toxic."""
+    docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
+    return toxicity.score_toxicity(docs, labelled).withColumn("held_out", held_out())

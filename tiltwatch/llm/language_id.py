@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiltwatch.functions.shipping import ship_with_tasks
 from tiltwatch.llm.text import utf8_slices
@@ -216,7 +217,8 @@ def identify_languages(
     in ``labelled``) and score, its mean probability over the text's bytes. Only texts are read for this.
 
     A text that is null or has no letter is "und" with score 0, and so are all
-    texts if nothing is labelled. Learning uses a sample of SAMPLE_TEXTS texts per language.
+    texts if nothing is labelled. ``id_col`` may have any type, a struct of all
+    columns too. Learning uses a sample of SAMPLE_TEXTS texts per language.
     """
     sample = labelled_sample(labelled, F.col(text_col).cast("string"), F.col(lang_col), F.col(id_col))
     texts = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("body"))
@@ -224,7 +226,7 @@ def identify_languages(
         return texts.select(id_col, F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     network = train(*map(list, zip(*sample)))
     texts = texts.select(F.col(id_col).alias("id"), F.coalesce(F.col("body").rlike(r"\p{L}"), F.lit(False)).alias("letters"), "body")
-    kinds = f"id {docs.schema[id_col].dataType.simpleString()}, letters boolean, lang_pred string, score double"
+    kinds = StructType().add("id", docs.schema[id_col].dataType).add("letters", "boolean").add("lang_pred", "string").add("score", "double")
     found = texts.mapInArrow(_label(network), kinds)
     return found.select(
         F.col("id").alias(id_col),

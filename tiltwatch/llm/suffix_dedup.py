@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tiltwatch.functions.shipping import ship_with_tasks
 from tiltwatch.llm.staging import Staging
@@ -291,7 +292,7 @@ def _known_spans(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _take_text(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, wanted in enumerate(batch.column(2)):
+            for row, wanted in enumerate(batch.column("wanted")):
                 if wanted.is_valid:
                     body = batch.column(1)[row].as_py().encode()
                     rows = wanted.as_py()
@@ -348,39 +349,63 @@ def _search(length: int):
     return run
 
 
-def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed = [], []
-        for body, spans in zip(batch.column(1), batch.column(2)):
-            body = (body.as_py() or "").encode()
-            spans = np.array([(s["start"], s["stop"]) for s in spans.as_py() or []], np.int64).reshape(-1, 2)
-            _, starts, stops = merged_spans(np.zeros(len(spans), np.int64), spans[:, 0], spans[:, 1])
-            edges = [0, *np.stack([starts, stops], axis=1).ravel().tolist(), len(body)]
-            kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            removed.append([{"start": a, "stop": b} for a, b in zip(starts.tolist(), stops.tolist())])
+def _on_characters(body: bytes, start: int, stop: int) -> tuple[int, int]:
+    """The span of whole UTF-8 characters inside a span of bytes."""
+    while start < stop and body[start] & 0xC0 == 0x80:
+        start += 1
+    while start < stop < len(body) and body[stop] & 0xC0 == 0x80:
+        stop -= 1
+    return start, stop
+
+
+def _remove(whole_characters: bool):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(kept, pa.binary()), pa.array(removed, kind)], names=["id", "kept", "removed"]
-        )
+        for batch in batches:
+            kept, removed = [], []
+            for body, spans in zip(batch.column("body"), batch.column("spans")):
+                body = (body.as_py() or "").encode()
+                spans = np.array([(s["start"], s["stop"]) for s in spans.as_py() or []], np.int64).reshape(-1, 2)
+                _, starts, stops = merged_spans(np.zeros(len(spans), np.int64), spans[:, 0], spans[:, 1])
+                found = list(zip(starts.tolist(), stops.tolist()))
+                if whole_characters:
+                    found = [_on_characters(body, *span) for span in found]
+                edges = [0, *(edge for span in found for edge in span), len(body)]
+                kept.append(b"".join(body[a:b] for a, b in zip(edges[::2], edges[1::2])))
+                removed.append([{"start": a, "stop": b} for a, b in found if a < b])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("extra"), pa.array(kept, pa.binary()), pa.array(removed, kind)], names=["extra", "kept", "removed"]
+            )
+
+    return run
 
 
 def remove_repeated_passages(
-    spark: SparkSession, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *, length: int = 100
+    spark: SparkSession,
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    *,
+    length: int = 100,
+    carry: tuple[str, ...] = (),
+    whole_characters: bool = False,
 ) -> DataFrame:
     """Cut out every byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means in a text with a smaller id, or at a smaller start in the same
     text. All strings are judged on the texts as given. Returns a row per input
-    row: ``id_col``, kept (the remaining bytes) and removed (maximal spans of
-    bytes, array of start and stop).
+    row: ``id_col``, the columns named in ``carry``, kept (the remaining bytes) and removed (maximal spans of
+    bytes, array of start and stop). With ``whole_characters``, characters of
+    which only some bytes are covered stay, so that what is kept is valid text.
 
     A null text reads as empty. Rows without an id keep their text and are no
     source for others. Rows that repeat an id repeat its text and count once.
     ``length`` must be at least 33.
     """
     stage = Staging(spark, "repeated-passages")
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("body"))
-    named = texts.where("id is not null and body is not null")
+    extra = F.struct(id_col, *carry).alias("extra")
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("body"), extra)
+    named = texts.where("id is not null and body is not null").drop("extra")
     often = named.mapInArrow(_count_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
     listed = often.orderBy(F.desc("n"), "gram").limit(FREQUENT_LIMIT).collect()
     frequent = np.sort(np.array([r.gram for r in listed], np.int64).view(np.uint64))
@@ -393,8 +418,9 @@ def remove_repeated_passages(
     found = taken.repartition("key").sortWithinPartitions("key").mapInArrow(_search(length), "id bigint, start bigint, stop bigint")
     known = met.where("digest is null").select("id", "start", (F.col("start") + F.col("held")).alias("stop"))
     spans = known.union(found).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    kinds = "id bigint, kept binary, removed array<struct<start: bigint, stop: bigint>>"
-    return texts.join(spans, "id", "left").mapInArrow(_remove, kinds).withColumnRenamed("id", id_col)
+    span = StructType().add("start", "long").add("stop", "long")
+    kinds = StructType().add("extra", texts.schema["extra"].dataType).add("kept", "binary").add("removed", ArrayType(span))
+    return texts.join(spans, "id", "left").mapInArrow(_remove(whole_characters), kinds).select("extra.*", "kept", "removed")
 
 
 ship_with_tasks(__name__)
