@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from tiltwatch.llm.near_dedup import fast_sketches, near_duplicate_groups
 
@@ -48,11 +49,18 @@ def made_up_rows(seed: int) -> list[tuple[int, str | None]]:
             text = list(text)
             for _ in range(rng.randint(0, 3)):
                 text[rng.randrange(len(text))] = word()
+    base = [word() for _ in range(100)]
+    for _ in range(40):  # copies of a text that is not there itself, close to some others of them only
+        text = [word() if rng.random() < 0.022 else w for w in base]
+        rows.append((next_id, " ".join(text)))
+        next_id += 1
     odd = [None, "", " \n\t", "One", "one", "one two three", "ONE two Three", "a b c d e", "a b c d e f", "\x00 \x00", "x y"]
     return rows + [(next_id + n, t) for n, t in enumerate(odd)]
 
 
-def test_groups_equal_all_pairs(spark, make_docs):
+@pytest.mark.parametrize("lot", [4096, 3])
+def test_groups_equal_all_pairs(spark, make_docs, monkeypatch, lot):
+    monkeypatch.setattr("tiltwatch.llm.near_dedup.LOT", lot)
     rows = made_up_rows(seed=1)
     found = {r.doc_id: r for r in near_duplicate_groups(spark, make_docs(rows)).collect()}
     expected = all_pairs_groups(rows)

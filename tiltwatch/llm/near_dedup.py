@@ -26,6 +26,9 @@ from tiltwatch.llm.text import constants, mixed, shingles, utf8_slices, word_cod
 #: Bytes between words: blank, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 
+#: Documents in a block that is compared with another; a task holds two blocks.
+LOT = 4096
+
 SIGNATURES = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>"
 
 
@@ -134,6 +137,90 @@ def _confirm(percent: int):
     return run
 
 
+def links_between_parts(parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join the parts of a lot of documents as far as similar pairs do.
+
+    Every document outside the largest part is compared with all documents that are not yet joined to it.
+    """
+    _, part = np.unique(parts, return_inverse=True)
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    values, items = np.unique(np.concatenate(sets), return_inverse=True)
+    marked, ends, found = np.zeros(len(values), bool), np.cumsum(sizes), []
+    for n in np.flatnonzero(part != np.bincount(part).argmax()):
+        mine = items[ends[n] - sizes[n] : ends[n]]
+        marked[mine] = True
+        common = np.bincount(owner[marked[items]], minlength=len(sets))
+        marked[mine] = False
+        near = np.flatnonzero((100 * common >= percent * (sizes + sizes[n] - common)) & (part != part[n]))
+        for other in near[np.unique(part[near], return_index=True)[1]]:
+            found.append((n, other))
+            part[part == part[other]] = part[n]
+    return found
+
+
+def _join_parts(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, rows = None, []
+
+        def links() -> pa.RecordBatch:
+            ids = np.array([r[1] for r in rows])
+            found = np.array(links_between_parts(np.array([r[2] for r in rows]), [_unpack(r[3]) for r in rows], percent), np.int64)
+            ends = ids[found.reshape(-1, 2)]
+            return pa.RecordBatch.from_arrays([pa.array(ends.max(axis=1)), pa.array(ends.min(axis=1))], names=["a", "b"])
+
+        for batch in batches:
+            for row in zip(*(c.to_pylist() for c in batch.columns)):
+                if rows and row[0] != lot:
+                    yield links()
+                    rows = []
+                lot = row[0]
+                rows.append(row)
+        if rows:
+            yield links()
+
+    return run
+
+
+def _links_across(stage: Staging, members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components whose documents share a band.
+
+    Bands that hold several components are joined into crowds, within which any pair may be similar. A crowd is
+    cut into blocks of LOT documents, its largest component apart from the rest, and
+    blocks meet in lots of two. Blocks of the largest component do not meet each other.
+    """
+    named = members.select("band", "id").join(groups.select(F.col("a").alias("id"), "b"), "id", "left")
+    named = named.select("band", "id", F.coalesce("b", "id").alias("part"))
+    bands = named.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi"), F.min("id").alias("b")).where("lo < hi")
+    live = stage.write(named.join(bands.select("band", "b"), "band").select("id", "part", "b").distinct(), "open")
+    crowds = connected_components(stage, live.where("id > b").select(F.col("id").alias("a"), "b"))
+    placed = live.select("id", "part").distinct().join(crowds.select(F.col("a").alias("id"), F.col("b").alias("crowd")), "id", "left")
+    placed = placed.withColumn("crowd", F.coalesce("crowd", "id"))
+
+    parts = placed.groupBy("crowd", "part").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("crowd").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n"))
+    top, rest = F.ceil(F.col("top.n") / LOT), F.ceil((F.col("n") - F.col("top.n")) / LOT)
+    sizes = sizes.select("crowd", F.col("top.part").alias("top_part"), top.alias("top"), rest.alias("rest"), (F.col("n") <= LOT).alias("small"))
+    sized = placed.join(sizes, "crowd")
+    inside = F.col("part") == F.col("top_part")
+    block = F.pmod(F.xxhash64("id"), F.when(inside, F.col("top")).otherwise(F.col("rest")))
+    blocks = {name: F.sequence(F.lit(0).cast("bigint"), F.col(name) - 1) for name in ("top", "rest")}
+
+    def lot(kind: str, first, second):
+        return F.xxhash64("crowd", F.lit(kind), first, second)
+
+    with_top = F.transform(blocks["top"], lambda n: lot("top", F.col("block"), n))
+    with_rest = F.transform(blocks["rest"], lambda n: lot("rest", F.least("block", n), F.greatest("block", n)))
+    lots = (
+        F.when(F.col("small"), F.array(lot("all", F.lit(0), F.lit(0))))
+        .when(inside, F.transform(blocks["rest"], lambda n: lot("top", n, F.col("block"))))
+        .otherwise(F.concat(with_top, with_rest))
+    )
+    full = sized.withColumn("block", block).select("id", "part", F.explode(lots).alias("lot")).join(sets, "id")
+    full = full.select("lot", "id", "part", "items")
+    return full.repartition("lot").sortWithinPartitions("lot").mapInArrow(_join_parts(percent), "a bigint, b bigint")
+
+
 def near_duplicate_groups(
     spark: SparkSession,
     docs: DataFrame,
@@ -160,10 +247,9 @@ def near_duplicate_groups(
     so are missed, about once in 400,000 pairs; closer ones far less often.
 
     Equal sets collapse to one before banding. Each document is first checked
-    against one candidate, the least id of a band it shares most often. Bands
-    that still hold several components then compare all their members with
-    some of them in turn, until none has untested pairs across components; so
-    a group of n documents costs about n checks and no link is lost.
+    against one candidate, the least id of a band it shares most often. Where bands
+    still hold several components, all pairs across these are compared inside
+    tasks, block against block, and only links come out.
     """
     stage = Staging(spark, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("body"))
@@ -196,28 +282,8 @@ def near_duplicate_groups(
     )
     groups = connected_components(stage, confirmed(best))
 
-    open_members, width = members.select("band", "id"), 8
-    while True:
-        named = open_members.join(groups.select(F.col("a").alias("id"), "b"), "id", "left").select(
-            "band", "id", F.coalesce("b", "id").alias("part")
-        )
-        mixed_bands = named.groupBy("band").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).where("lo < hi")
-        live = stage.write(named.join(mixed_bands.select("band"), "band"), "open")
-        if live.isEmpty():
-            break
-        slot = F.pmod(F.xxhash64("id", F.lit(width)), F.lit(width))
-        pivots = live.groupBy("band", slot).agg(F.min(F.struct("id", "part")).alias("pivot")).select("band", "pivot")
-        across = (
-            live.join(pivots, "band")
-            .where("part != pivot.part")
-            .select(F.greatest("id", "pivot.id").alias("a"), F.least("id", "pivot.id").alias("b"))
-            .distinct()
-        )
-        links = stage.write(confirmed(across), "confirmed")
-        if not links.isEmpty():
-            groups = connected_components(stage, groups.union(links))
-        tested = pivots.select("band", F.col("pivot.id").alias("id"))
-        open_members, width = live.join(tested, ["band", "id"], "left_anti").select("band", "id"), 4 * width
+    links = _links_across(stage, members, groups, sets, percent)
+    groups = connected_components(stage, groups.union(links))
 
     heads = alone.select("set_a", "set_b", F.col("first.id").alias("head")).join(
         groups.select(F.col("a").alias("head"), "b"), "head", "left"
