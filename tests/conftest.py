@@ -24,8 +24,6 @@ def spark():
     session = local_session(cores=4, shuffle_partitions=4, app="tiltwatch-tests")
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session.conf.set("tiltwatch.output.dir", f"{scratch}/out")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     yield session
     session.stop()
 

@@ -65,3 +65,12 @@ def test_models_follow_row_rules(spark, folder, events):
     assert reg and all(1.0 <= r["predicted_days"] <= 64.0 for r in reg)
     seg = models.player_segments(features.account_features(events)).collect()
     assert {r["segment"] for r in seg} <= set(range(4))
+
+
+def test_nearest_quantiles_of_tied_values(spark):
+    """49 values of 9 and 51 above: the median is 9, whose share of 0.49 is nearest to a half."""
+    days = [9] * 49 + [10] * 30 + [11] * 21
+    rows = spark.createDataFrame([("1", d) for d in days] + [("0", 4)], "label string, days long")
+    found = approx.nearest_quantiles(rows, "days", (0.25, 0.5, 0.75), group="label").collect()
+    assert {(r.label, r.p, r.value, r.n) for r in found if r.label == "1"} == {("1", 0.25, 9, 100), ("1", 0.5, 9, 100), ("1", 0.75, 10, 100)}
+    assert {(r.value, r.n) for r in found if r.label == "0"} == {(4, 1)}

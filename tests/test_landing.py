@@ -105,3 +105,13 @@ def test_escape_rule():
     assert landing.escapes_folder("/x.csv.gz")
     assert not landing.escapes_folder("a/b.csv.gz")
     assert not landing.escapes_folder("..x.csv.gz")
+
+
+@pytest.mark.parametrize("long_line", [1, 2])
+def test_fields_beyond_the_header_are_ignored(long_line):
+    """Made-up lines of which one ends in a comma and an extra field."""
+    lines = [HEADER] + [f"{n},2017-01-02 10:00:00.000,1010,AAA,0,1,2,3,L" for n in (1, 2)]
+    lines[long_line] += ",,x"
+    chunks = landing._read_csv_chunks(io.StringIO("\n".join(lines)), landing.GAME_LOG_COLUMNS)
+    rows = [row for chunk, header in chunks for row in chunk.itertuples(index=False, name=None)]
+    assert [(r[0], r[1][:4]) for r in rows] == [("1", "2017"), ("2", "2017")] and {r[-1] for r in rows} == {"L"}

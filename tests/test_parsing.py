@@ -51,3 +51,8 @@ def test_event_time_is_strict_and_utc(spark):
     assert got["2017-01-02 10:00:00.123456"] == (base + 123_456, dt.date(2017, 1, 2))
     for bad in vals[3:]:
         assert got[bad] == (None, None), bad
+
+
+def test_time_followed_by_a_line_feed_is_no_time(spark):
+    df = spark.createDataFrame([("2017-01-02 10:00:00\n",)], "t string")
+    assert df.select(event_time("t").alias("ts")).first().ts is None

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 WHOLE_NUMBER_PATTERN = r"^\s*([+-]?[0-9]+)\s*$"
 
 # An event time: yyyy-MM-dd HH:mm:ss with an optional fraction of 1 to 6 digits.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
 
 def _col(c: Column | str) -> Column:

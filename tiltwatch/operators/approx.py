@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = "actor_account_id"
@@ -48,6 +48,23 @@ def quantiles(
     )
 
 
+def nearest_quantiles(
+    values: DataFrame, column: str, probs: Sequence[float], group: str, count_name: str = "n"
+) -> DataFrame:
+    """Per (group, p), the value whose share of rows at or below it is nearest to p (the smaller of two).
+
+    For columns with few distinct values, where ties leave the usual quantile
+    far from p. Rows are counted per value first, so only the counts are accumulated.
+    """
+    counts = values.where(F.col(column).isNotNull()).groupBy(group, column).agg(F.count(F.lit(1)).alias("_n"))
+    whole = Window.partitionBy(group)
+    upto = whole.orderBy(column).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shares = counts.withColumn(count_name, F.sum("_n").over(whole)).withColumn("_share", F.sum("_n").over(upto) / F.col(count_name))
+    sided = shares.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+    nearest = F.min(F.struct(F.abs(F.col("_share") - F.col("p")), F.col(column).alias("value"))).alias("_v")
+    return sided.groupBy(group, "p", count_name).agg(nearest).select(group, "p", F.col("_v.value").alias("value"), count_name)
+
+
 def heavy_accounts(events: DataFrame, min_share: float = 0.01, key: str = KEY) -> DataFrame:
     """Accounts holding at least ``min_share`` of the rows with an account, with their share.
 

@@ -101,6 +101,8 @@ def cox_ph(obs: DataFrame, covariates: Sequence[str], max_iter: int = 50, tol: f
             beta = beta + step
             if np.max(np.abs(step)) < tol:
                 break
+        else:
+            raise ArithmeticError(f"the coefficients still moved after {max_iter} steps")
     finally:
         centred.unpersist()
     return [(c, float(b)) for c, b in zip(covariates, beta)]

@@ -234,12 +234,12 @@ def quarantine_bad_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = f"{root}/validated_log_lines"
     out = tagged.withColumn("line_set", F.when(F.col("reason").isNull(), "clean").otherwise("quarantined"))
     out.write.mode("overwrite").partitionBy("line_set").parquet(path)
-    stored = spark.read.parquet(path)
-    clean = stored.where(F.col("line_set") == "clean").drop("line_set", "reason")
-    held = stored.where(F.col("line_set") == "quarantined").drop("line_set")
-    sinks.replace_table(clean, "clean_log_lines", f"{root}/clean_log_lines")
-    sinks.replace_table(held, "quarantined_log_lines", f"{root}/quarantined_log_lines")
-    return stored.drop("line_set")
+    for line_set in ("clean", "quarantined"):  # tables over the two written partitions, not copies
+        name = f"{line_set}_log_lines"
+        kept = tagged.drop("reason") if line_set == "clean" else tagged
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=f"{path}/line_set={line_set}", source="parquet", schema=kept.schema)
+    return spark.read.schema(tagged.schema).parquet(path)
 
 
 def unknown_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -391,7 +391,7 @@ def approx_active_days_quantiles_by_label(spark: SparkSession, tables_dir: str,
     rows = population.join(freq, KEY, "left").select(
         "churn_yn", F.coalesce(F.col("frequency_days"), F.lit(0).cast("long")).alias("frequency_days")
     )
-    q = approx.quantiles(rows, "frequency_days", (0.25, 0.5, 0.75), group="churn_yn", count_name="accounts")
+    q = approx.nearest_quantiles(rows, "frequency_days", (0.25, 0.5, 0.75), group="churn_yn", count_name="accounts")
     return q.select("churn_yn", "p", F.col("value").alias("days"), "accounts")
 
 
@@ -457,20 +457,20 @@ def incremental_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the main log and the landing delivery into the seq-keyed consolidated table.
 
     The main log is merged first and the delivery after it (a delivered copy
-    of a seq replaces the main log's). The table is rebuilt from scratch here
-    so the result depends only on the inputs.
+    of a seq replaces the main log's). The table lasts from run to run; each
+    run replaces what it holds of these two sources.
     """
-    root = f"{sinks.output_root(spark)}/merged_events/{sinks.run_id()}"
-    table, staging, aside = f"{root}/table", f"{root}/staging", f"{root}/set_aside"
+    root = f"{sinks.output_root(spark)}/merged_events"
+    table, aside = f"{root}/table", f"{root}/set_aside"
     lt, lc = tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir)
     main = consolidate(tables.game_log(spark, tables_dir), lt, lc)
-    store.merge_by_seq(spark, main, 0, table, staging, aside, "game_log")
+    store.merge_by_seq(main, 0, table, aside, "game_log")
     delivery_path = f"{root}/delivery"
     landing.read_event_shards(tables.landing_files(spark, tables_dir)).drop("shard").write.mode("overwrite").parquet(
         delivery_path
     )
     delivery = consolidate(spark.read.parquet(delivery_path), lt, lc)
-    store.merge_by_seq(spark, delivery, 1, table, staging, aside, "landing")
+    store.merge_by_seq(delivery, 1, table, aside, "landing")
     return store.read_merged(spark, table)
 
 

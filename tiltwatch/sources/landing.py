@@ -101,6 +101,7 @@ def _read_csv_chunks(stream, columns: tuple[str, ...]) -> Iterator[tuple[pd.Data
     """Parse a CSV stream with one header line into chunks aligned to ``columns``.
 
     Values stay text exactly as delivered; only empty fields become NULL.
+    Fields beyond the header's columns are ignored, on any line.
     """
     reader = pd.read_csv(
         stream,
@@ -108,6 +109,8 @@ def _read_csv_chunks(stream, columns: tuple[str, ...]) -> Iterator[tuple[pd.Data
         keep_default_na=False,
         na_values=[""],
         quotechar='"',
+        index_col=False,
+        usecols=lambda column: True,  # without a choice of columns, longer lines stop the parser
         chunksize=CHUNK_ROWS,
         skip_blank_lines=True,
     )

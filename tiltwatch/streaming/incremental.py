@@ -1,13 +1,12 @@
 """Exactly-once building blocks for ``foreachBatch`` sinks.
 
 A micro-batch may run again after a failure (same batch id). Every write
-here is therefore an overwrite of partitions owned by that batch, or of
-key buckets recomputed from stored data, never a blind append. Re-running a
-batch rewrites the same partitions with the same rows.
+here is therefore an overwrite of partitions owned by that batch, never a
+blind append and never a change to what other batches wrote.
 
-Keyed results are stored partitioned by a hash bucket of the key; an update
-reads and rewrites only the buckets it touches (dynamic partition overwrite),
-so a batch costs in proportion to the keys it changes, not to the table.
+Keyed results hold, per batch, the new rows of the keys it changed; readers
+take each key's newest batch. A batch so costs in proportion to the keys it
+changes, not to the table.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,46 +51,42 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
     ).parquet(path)
 
 
-def upsert_by_key(
-    spark: SparkSession,
-    updates: DataFrame,
-    table_path: str,
-    keys: Sequence[str],
-    replaced_keys: DataFrame | None = None,
-    buckets: int = BUCKETS,
-    bucket_keys: Sequence[str] | None = None,
+def write_changed_keys(
+    updates: DataFrame, table_path: str, batch_id: int, keys: Sequence[str], buckets: int = BUCKETS
 ) -> None:
-    """Replace the rows of ``replaced_keys`` (default: the keys in ``updates``) with ``updates``.
+    """Store all current rows of the keys a micro-batch changed, in partitions that belong to the batch.
 
-    Rows are bucketed by ``bucket_keys`` (default ``keys``), which must be a
-    subset of ``keys``; bucketing by a leading key keeps all rows of it in
-    one bucket for later pruned reads.
-
-    Only hash buckets holding a replaced key are read and rewritten; the
-    merged buckets go through a staging copy, because a dataset cannot be
-    overwritten while it is being read. Results here only grow per key (a key
-    that had rows keeps some), so every touched bucket that held rows is
-    rewritten.
+    What earlier batches stored is never touched, so a stop at any point loses
+    nothing: the batch runs again and replaces its own partitions.
+    ``current_rows`` picks each key's newest batch. ``keys`` place the rows in
+    hash buckets; bucketing by a leading key keeps all its rows in one bucket for pruned reads.
     """
-    bucket_keys = list(bucket_keys or keys)
-    replaced_keys = (replaced_keys if replaced_keys is not None else updates).select(*keys).distinct()
-    new_rows = updates.withColumn(BUCKET_COL, key_bucket(bucket_keys, buckets))
-    touched = replaced_keys.select(key_bucket(bucket_keys, buckets).alias(BUCKET_COL)).distinct()
-    stored = try_read(spark, table_path, new_rows.schema)
-    if stored is not None:
-        kept = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
-        kept = kept.join(replaced_keys, _null_safe(kept, replaced_keys, keys), "left_anti")
-        merged = kept.unionByName(new_rows)
-    else:
-        merged = new_rows
-    staging = f"{table_path.rstrip('/')}__staging"
-    merged.write.mode("overwrite").partitionBy(BUCKET_COL).parquet(staging)
-    staged = spark.read.schema(new_rows.schema).parquet(staging)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET_COL).parquet(
-        table_path
+    write_batch_partition(
+        updates.withColumn(BUCKET_COL, key_bucket(keys, buckets)), table_path, batch_id, partition_by=[BUCKET_COL]
     )
 
 
+def current_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows written by ``write_changed_keys``, those of each key's newest batch."""
+    newest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
+    return table.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest")).drop(
+        "_newest", BATCH_COL, BUCKET_COL
+    )
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet dataset at ``path``, without rows when nothing has been written there yet."""
+    stored = try_read(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
+def read_current(spark: SparkSession, path: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
+    """The current rows of a keyed result whose columns are those of ``like``."""
+    placed = [T.StructField(BUCKET_COL, T.IntegerType()), T.StructField(BATCH_COL, T.LongType())]
+    fields = [T.StructField(f.name, f.dataType) for f in like.schema.fields]
+    return current_rows(read_or_empty(spark, path, T.StructType(fields + placed)), keys).select(*like.columns)
+
+
 def recompute_for_keys(
     spark: SparkSession,
     batch: DataFrame,
@@ -102,7 +97,7 @@ def recompute_for_keys(
     compute: Callable[[DataFrame], DataFrame],
     buckets: int = BUCKETS,
 ) -> None:
-    """Keep a per-key result current: store the batch, recompute the keys it touches, upsert them.
+    """Keep a per-key result current: store the batch, recompute the keys it touches, store their new rows.
 
     ``compute`` maps all stored rows of some keys to their result rows; it
     must be the same batch function that defines the result, so the stored
@@ -119,7 +114,7 @@ def recompute_for_keys(
     touched = affected.select(key_bucket(keys, buckets).alias(BUCKET_COL)).distinct()
     history = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
     history = history.join(affected, _null_safe(history, affected, keys), "left_semi").drop(BUCKET_COL, BATCH_COL)
-    upsert_by_key(spark, compute(history), result_path, keys, replaced_keys=affected, buckets=buckets)
+    write_changed_keys(compute(history), result_path, batch_id, keys, buckets)
 
 
 def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,8 +40,7 @@ KEY = "actor_account_id"
 DAY_KEYS = [KEY, "event_date"]
 
 # Hash buckets of the layer and result tables. The layers hold per-account-day
-# rows, far fewer than events, so a few large buckets keep file counts low
-# while an upsert still rewrites only the buckets a batch touches.
+# rows, far fewer than events, so a few large buckets keep file counts low.
 LAYER_BUCKETS = 16
 
 STORE_SCHEMA = T.StructType(
@@ -59,6 +58,7 @@ DAYS_SCHEMA = T.StructType(
         T.StructField("rows_with_seq", T.LongType()),
         *[T.StructField(c, T.LongType()) for c in series.COUNT_COLUMNS],
         T.StructField(BUCKET_COL, T.IntegerType()),
+        T.StructField(BATCH_COL, T.LongType()),
     ]
 )
 
@@ -70,6 +70,7 @@ EXITS_SCHEMA = T.StructType(
         T.StructField("exit_time", T.TimestampType()),
         *[T.StructField(k.name, T.IntegerType()) for k in SETBACKS],
         T.StructField(BUCKET_COL, T.IntegerType()),
+        T.StructField(BATCH_COL, T.LongType()),
     ]
 )
 
@@ -129,9 +130,7 @@ def update_layers(
 
     # Layer A: summaries of the touched account-days.
     summary = series.account_day_summary(read_account_days(spark, layers, touched))
-    incremental.upsert_by_key(
-        spark, summary, layers.days, DAY_KEYS, replaced_keys=touched, buckets=LAYER_BUCKETS, bucket_keys=[KEY]
-    )
+    incremental.write_changed_keys(summary, layers.days, batch_id, [KEY], LAYER_BUCKETS)
 
     if with_exits:
         # Layer B: exits on touched days and the day after, from rows of the day before to the day after.
@@ -148,9 +147,7 @@ def update_layers(
         )
         any_kind = reduce(lambda a, b: a | b, [F.col(k.name) == 1 for k in SETBACKS])
         exits = exits.where(any_kind).join(exit_days, DAY_KEYS, "left_semi")
-        incremental.upsert_by_key(
-            spark, exits, layers.exits, DAY_KEYS, replaced_keys=exit_days, buckets=LAYER_BUCKETS, bucket_keys=[KEY]
-        )
+        incremental.write_changed_keys(exits, layers.exits, batch_id, [KEY], LAYER_BUCKETS)
     return touched.select(KEY).distinct()
 
 
@@ -162,7 +159,13 @@ def _layer_rows(spark: SparkSession, path: str, schema: T.StructType, accounts:
     # At most LAYER_BUCKETS rows, so broadcasting is always safe; it also lets the scan prune buckets.
     parts = F.broadcast(accounts.select(key_bucket([KEY], LAYER_BUCKETS).alias(BUCKET_COL)).distinct())
     rows = table.join(parts, BUCKET_COL, "left_semi")
-    return rows.join(accounts, _null_safe(rows, accounts, [KEY]), "left_semi").drop(BUCKET_COL)
+    rows = rows.join(accounts, _null_safe(rows, accounts, [KEY]), "left_semi")
+    return incremental.current_rows(rows, DAY_KEYS)
+
+
+def current_exits(spark: SparkSession, layers: AccountLayers) -> DataFrame:
+    """All tilt exits found so far, by account and day."""
+    return incremental.current_rows(incremental.read_or_empty(spark, layers.exits, EXITS_SCHEMA), DAY_KEYS)
 
 
 def tilt_exit_rows(exits: DataFrame) -> DataFrame:
@@ -206,16 +209,14 @@ def series_from_layers(days: DataFrame, days_back: int = 28) -> DataFrame:
 
 
 def refresh_accounts(
-    spark: SparkSession, accounts: DataFrame, layers: AccountLayers, labels: DataFrame | None,
+    spark: SparkSession, accounts: DataFrame, batch_id: int, layers: AccountLayers, labels: DataFrame | None,
     want_series: bool = True,
 ) -> None:
     """Rebuild account-level results of the touched accounts from the layers."""
     days = _layer_rows(spark, layers.days, DAYS_SCHEMA, accounts)
     if labels is not None:
         exits = _layer_rows(spark, layers.exits, EXITS_SCHEMA, accounts)
-        incremental.upsert_by_key(spark, churn_from_layers(days, exits, labels), layers.churn, [KEY],
-                                  replaced_keys=accounts, buckets=LAYER_BUCKETS)
+        rows = churn_from_layers(days, exits, labels)
+        incremental.write_changed_keys(rows, layers.churn, batch_id, [KEY], LAYER_BUCKETS)
     if want_series:
-        incremental.upsert_by_key(
-            spark, series_from_layers(days), layers.series, [KEY], replaced_keys=accounts, buckets=LAYER_BUCKETS
-        )
+        incremental.write_changed_keys(series_from_layers(days), layers.series, batch_id, [KEY], LAYER_BUCKETS)
