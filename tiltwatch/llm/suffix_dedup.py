@@ -407,8 +407,9 @@ def remove_repeated_passages(
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("body"), extra)
     named = texts.where("id is not null and body is not null").drop("extra")
     often = named.mapInArrow(_count_grams, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n"))
-    listed = often.orderBy(F.desc("n"), "gram").limit(FREQUENT_LIMIT).collect()
-    frequent = np.sort(np.array([r.gram for r in listed], np.int64).view(np.uint64))
+    # One row with the final list reaches the driver, not the best of every partition.
+    listed = often.orderBy(F.desc("n"), "gram").limit(FREQUENT_LIMIT).agg(F.collect_list("gram").alias("grams")).first()
+    frequent = np.sort(np.array(listed.grams, np.int64).view(np.uint64))
 
     cut = named.mapInArrow(_cut(length, frequent), PIECES_SQL).repartition("key")
     met = stage.write(cut.mapInArrow(_meet(length), PIECES_SQL), "pieces")
