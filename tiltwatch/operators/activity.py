@@ -92,22 +92,21 @@ def monthly_active_accounts(events: DataFrame, key: str = KEY) -> DataFrame:
 def recency_frequency(events: DataFrame, as_of=None, key: str = KEY) -> DataFrame:
     """Per account with a parseable time: last active day, days since it, active days, events.
 
-    ``as_of`` defaults to the latest UTC date in the log. It is the maximum over
-    the per-account aggregate (the NULL account included), which reuses that
-    aggregate's shuffle instead of scanning the log again, and is attached to
-    every account as a one-row broadcast.
+    ``as_of`` defaults to the latest UTC date in the log, the NULL account
+    included. It is taken from the per-account rows and attached to each as a
+    one-row broadcast. Both uses of those rows need all their columns and
+    filter only on aggregates, so that Spark shuffles the log once for both.
     """
     per_all = events.groupBy(key).agg(
         F.max("event_date").alias("last_active_date"),
         F.count_distinct("event_date").alias("active_days"),
+        F.count_distinct("seq").alias("events"),
+        F.max(F.col(key).isNotNull()).alias("_named"),
     )
-    per_account = per_all.where(F.col(key).isNotNull())
-    seqs = events.where(F.col(key).isNotNull() & F.col("seq").isNotNull()).select(key, "seq").distinct().groupBy(
-        key
-    ).agg(F.count(F.lit(1)).alias("events"))
-    base = per_account.where(F.col("last_active_date").isNotNull()).join(seqs, key, "left")
+    base = per_all.where(F.col("_named") & F.col("last_active_date").isNotNull())
     if as_of is None:
-        anchor = per_all.agg(F.max("last_active_date").alias("_as_of"))
+        newest = F.max(F.struct("last_active_date", "active_days", "events", "_named"))
+        anchor = per_all.agg(newest.alias("_newest")).select(F.col("_newest.last_active_date").alias("_as_of"))
         base = base.crossJoin(F.broadcast(anchor))
         as_of_col = F.col("_as_of")
     else:
@@ -117,7 +116,7 @@ def recency_frequency(events: DataFrame, as_of=None, key: str = KEY) -> DataFram
         "last_active_date",
         F.datediff(as_of_col, F.col("last_active_date")).alias("recency_days"),
         "active_days",
-        F.coalesce(F.col("events"), F.lit(0)).alias("events"),
+        "events",
     )
 
 
@@ -129,10 +128,16 @@ def event_type_counts(events: DataFrame, key: str = KEY) -> DataFrame:
 
 
 def daily_event_totals_rollup(events: DataFrame) -> DataFrame:
-    """Row counts per (day, event name), per day and overall, in one rollup."""
-    agg = events.rollup("event_date", "LogName_EN").agg(
-        F.count(F.lit(1)).alias("rows"), F.grouping_id().alias("_gid")
+    """Row counts per (day, event name), per day and overall, in one rollup.
+
+    A row that counts for nothing gives an empty log its overall row.
+    """
+    nothing = events.sparkSession.range(1).select(
+        F.lit(None).cast("date").alias("event_date"), F.lit(None).cast("string").alias("LogName_EN"), F.lit(0).alias("_n")
     )
+    agg = events.select("event_date", "LogName_EN", F.lit(1).alias("_n")).unionByName(nothing).rollup(
+        "event_date", "LogName_EN"
+    ).agg(F.sum("_n").alias("rows"), F.grouping_id().alias("_gid")).where("rows > 0 or _gid = 3")
     level = F.when(F.col("_gid") == 0, "name").when(F.col("_gid") == 1, "day").otherwise("all")
     return agg.select(level.alias("level"), "event_date", "LogName_EN", "rows")
 
@@ -158,20 +163,19 @@ def weekly_cohort_retention(events: DataFrame, key: str = KEY) -> DataFrame:
     """Share of each first-seen week's accounts active again k weeks later.
 
     Reduced to distinct (account, week) first; the cohort of an account is its
-    earliest week. Offsets run up to the last week with any activity.
+    earliest week, in which it is active by definition, so the cohort's size is
+    its activity at offset 0. Offsets run up to the last week with any activity.
     """
     rows = events.where(F.col(key).isNotNull() & F.col("event_date").isNotNull())
     weeks = rows.select(key, week_start(F.col("event_date")).alias("week")).distinct()
-    cohorts = weeks.groupBy(key).agg(F.min("week").alias("cohort_week"))
-    active = (
-        weeks.join(cohorts, key)
-        .groupBy("cohort_week", "week")
-        .agg(F.count(F.lit(1)).alias("active"))
+    cohort = F.min("week").over(Window.partitionBy(key))
+    active = weeks.withColumn("cohort_week", cohort).groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    sizes = active.groupBy("cohort_week").agg(
+        F.sum(F.when(F.col("week") == F.col("cohort_week"), F.col("active"))).alias("cohort_size")
     )
-    sizes = cohorts.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_size"))
     # Weeks with any activity. Four-digit years bound this to about 520,000
     # Mondays (a few MB) whatever the log's volume, so it is safe to broadcast.
-    all_weeks = F.broadcast(weeks.select("week").distinct())
+    all_weeks = F.broadcast(active.select("week").distinct())
     grid = sizes.join(all_weeks, F.col("week") >= F.col("cohort_week"))
     out = grid.join(active, ["cohort_week", "week"], "left").select(
         "cohort_week",

@@ -3,7 +3,7 @@
 Two lookups turn numeric ids into names: the event-type dictionary maps
 ``logid`` to an event name and an outcome category, and the code dictionary
 maps (category, ``log_detail_code``) to a decoded outcome. Both are tiny,
-size-checked and broadcast, so decoding is a map-only stage with no shuffle.
+so Spark broadcasts them by its byte limit and decoding is a map-only stage with no shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.parsing import event_day, event_time, epoch_micros, whole_number
-from tiltwatch.operators.sizing import broadcast_if_small
 
 # Column order of the consolidated event table.
 CONSOLIDATED_COLUMNS: tuple[str, ...] = (
@@ -41,7 +40,7 @@ def decode_event_type(raw: DataFrame, log_types: DataFrame) -> DataFrame:
         F.col("Log_Detail_Code").alias("Log_Detail_Name"),
     )
     lines = raw.withColumn("_type_key", whole_number("logid"))
-    return lines.join(broadcast_if_small(types), "_type_key", "inner").drop("_type_key")
+    return lines.join(types, "_type_key", "inner").drop("_type_key")
 
 
 def decode_detail_code(events: DataFrame, log_codes: DataFrame) -> DataFrame:
@@ -57,7 +56,7 @@ def decode_detail_code(events: DataFrame, log_codes: DataFrame) -> DataFrame:
     )
     keyed = events.withColumn("_detail_key", whole_number("log_detail_code"))
     cond = (F.col("Log_Detail_Name") == F.col("_code_category")) & (F.col("_detail_key") == F.col("_code_key"))
-    return keyed.join(broadcast_if_small(codes), cond, "left").drop("_detail_key", "_code_category", "_code_key")
+    return keyed.join(codes, cond, "left").drop("_detail_key", "_code_category", "_code_key")
 
 
 def consolidate(raw: DataFrame, log_types: DataFrame, log_codes: DataFrame) -> DataFrame:

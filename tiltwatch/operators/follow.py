@@ -247,3 +247,39 @@ def window_sweep(
     return sweep.groupBy(key, "window_s").agg(
         *[F.count(F.when(F.col(k.name) <= limit, F.lit(1))).alias(names.get(k.name, k.name)) for k in triggers]
     )
+
+
+def exit_rates(
+    events: DataFrame, outcome: EventKind = EXIT, within_s: float = 10, bucket_s: float = DEFAULT_BUCKET_SECONDS,
+    key: str = "actor_account_id",
+) -> DataFrame:
+    """Per event name and code: how many events an exit of the same account follows within ``within_s`` seconds.
+
+    Events are counted by distinct seq. ``lift`` compares the rate with that
+    of all events that are no exits; it is NULL when no exit follows any.
+    Exits are copied into the bucket before theirs when the window reaches back into it.
+    """
+    horizon_us, bucket_us = int(round(within_s * MICROS)), _bucket_micros(within_s, bucket_s)
+    is_exit = F.coalesce(outcome.predicate(), F.lit(False))
+    rows = events.where(F.col(key).isNotNull() & F.col("seq").isNotNull() & F.col("ts_us").isNotNull()).select(
+        key, "seq", "LogName_EN", "Code", "ts_us", F.when(is_exit, F.col("ts_us")).alias("_exit_us")
+    )
+    own = F.floor(F.col("ts_us") / F.lit(bucket_us))
+    reach = F.floor((F.col("_exit_us") - F.lit(horizon_us)) / F.lit(bucket_us))
+    spread = rows.withColumn("_bucket", F.explode(F.when(reach < own, F.array(own, reach)).otherwise(F.array(own))))
+    ahead = Window.partitionBy(key, "_bucket").orderBy("ts_us").rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    gap = F.min("_exit_us").over(ahead) - F.col("ts_us")
+    flagged = spread.withColumn("_followed", F.coalesce(gap <= F.lit(horizon_us), F.lit(False)).cast("int"))
+    pairs = flagged.where(F.col("_exit_us").isNull()).groupBy("seq", "LogName_EN", "Code").agg(F.max("_followed").alias("_followed"))
+    # The pairs of one seq number no more than the names and codes there are.
+    one = F.struct("LogName_EN", "Code", "_followed", F.lit(False).alias("_all"))
+    per_seq = pairs.groupBy("seq").agg(F.collect_list(one).alias("_pairs"), F.max("_followed").alias("_followed"))
+    every = F.struct(F.lit(None).cast("string").alias("LogName_EN"), F.lit(None).cast("int").alias("Code"), "_followed", F.lit(True).alias("_all"))
+    counted = per_seq.select(F.explode(F.concat("_pairs", F.array(every))).alias("_p")).select("_p.*")
+    totals = counted.groupBy("_all", "LogName_EN", "Code").agg(
+        F.count(F.lit(1)).alias("occurrences"), F.sum("_followed").alias("followed")
+    ).withColumn("exit_rate", F.col("followed") / F.col("occurrences"))
+    # One row per name and code is left, few enough for a single window.
+    overall = F.max(F.when(F.col("_all"), F.col("exit_rate"))).over(Window.partitionBy())
+    lifted = totals.withColumn("lift", F.col("exit_rate") / F.nullif(overall, F.lit(0.0)))
+    return lifted.where(~F.col("_all")).select("LogName_EN", "Code", "occurrences", "followed", "exit_rate", "lift")

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tiltwatch.functions.parsing import is_label_flag, whole_number
 from tiltwatch.functions.vocabulary import TILT_COLUMNS
+from tiltwatch.operators.distributions import running_totals
 
 KEY = "actor_account_id"
 
@@ -103,6 +104,42 @@ def churn_classifier(table: DataFrame, model_path: str | None = None) -> DataFra
     )
 
 
+def churn_evaluation(table: DataFrame) -> DataFrame:
+    """Train on non-holdout accounts and measure the predictions for the others, as (measure, accounts, churned, value).
+
+    Each account counts once; accounts labelled both ways are left out. Measures
+    are the area under the ROC curve (ties count half), the log-loss, and the
+    mean prediction per tenth.
+    """
+    rows = churn_training_rows(table).groupBy(KEY).agg(
+        *[F.first(c).alias(c) for c in feature_names()], F.min("label").alias("label"), F.max("label").alias("_other")
+    ).where(F.col("label") == F.col("_other")).withColumn("holdout", holdout_flag())
+    model = fit_churn_model(rows.where(~F.col("holdout")))
+    scored = churn_probability(model, rows.where("holdout")).select("label", F.col("churn_probability").alias("p"))
+    return prediction_measures(scored)
+
+
+def prediction_measures(scored: DataFrame) -> DataFrame:
+    """Ranking quality, log-loss and calibration of predictions ``p`` for a 0/1 ``label``."""
+    size = F.count(F.lit(1)).alias("accounts"), F.sum("label").cast("long").alias("churned")
+    counts = scored.groupBy("p").agg(F.sum("label").alias("c"), F.sum(1 - F.col("label")).alias("s"))
+    ranked = running_totals(counts.withColumn("g", F.lit(0)), "g", "p", ["s"])
+    below = F.col("c") * (F.col("s_upto") - F.col("s") / 2)
+    pairs = F.nullif(F.sum("c") * F.sum("s"), F.lit(0.0))
+    auc = ranked.agg(
+        F.lit("auc").alias("measure"), F.coalesce(F.sum(F.col("c") + F.col("s")), F.lit(0)).cast("long").alias("accounts"),
+        F.coalesce(F.sum("c"), F.lit(0)).cast("long").alias("churned"), (F.sum(below) / pairs).alias("value"),
+    )
+    kept = F.least(F.greatest(F.col("p"), F.lit(1e-15)), F.lit(1 - 1e-15))
+    loss = scored.agg(
+        F.lit("log_loss").alias("measure"), size[0], F.coalesce(size[1], F.lit(0).cast("long")).alias("churned"),
+        F.avg(-F.log(F.when(F.col("label") == 1, kept).otherwise(1 - kept))).alias("value"),
+    )
+    tenth = F.concat(F.lit("bucket_"), F.least(F.floor(F.col("p") * 10), F.lit(9)).cast("string"))
+    buckets = scored.groupBy(tenth.alias("measure")).agg(*size, F.avg("p").alias("value"))
+    return auc.unionByName(loss).unionByName(buckets)
+
+
 def survival_days_regression(table: DataFrame, seed: int = 7) -> DataFrame:
     """Predict survival days (1..64) from features; learns on non-holdout rows, absolute loss."""
     days = whole_number("survival_time")

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.parsing import event_time, is_whole_number, whole_number
-from tiltwatch.operators.sizing import broadcast_if_small
 from tiltwatch.sources.tables import GAME_LOG_COLUMNS, LABEL_COLUMNS
 
 KEY = "actor_account_id"
@@ -34,8 +33,7 @@ def duplicate_seqs(raw: DataFrame) -> DataFrame:
 
 
 def _known_ids(log_types: DataFrame) -> DataFrame:
-    ids = log_types.select(F.col("logID").cast("long").alias("_known_id")).distinct()
-    return broadcast_if_small(ids)
+    return log_types.select(F.col("logID").cast("long").alias("_known_id")).distinct()
 
 
 def line_checks(raw: DataFrame, log_types: DataFrame) -> DataFrame:
@@ -75,27 +73,21 @@ def raw_log_quality_report(raw: DataFrame, log_types: DataFrame) -> DataFrame:
 
     One scan: lines are reduced to distinct lines with their multiplicity
     (exact copies combine map-side), every check is evaluated once per
-    distinct line and weighted by it, and repeated seq come from a second
-    aggregation over the already reduced lines.
+    distinct line and weighted by it, and the sums then pass through one
+    aggregation by seq, which tells the repeated ones.
     """
     lines = raw.groupBy(*GAME_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     flags = line_checks(lines.select(*GAME_LOG_COLUMNS, "_n"), log_types)
-    weighted = flags.agg(
+    per_seq = flags.groupBy("seq").agg(
         F.sum("_n").alias("total"),
         *[F.sum(F.when(F.col(c), F.col("_n")).otherwise(0)).alias(c) for c in QUALITY_CHECKS[1:7]],
-        F.sum(F.when(F.col("seq").isNotNull(), F.col("_n")).otherwise(0)).alias("_with_seq"),
         F.count(F.lit(1)).alias("_lines"),
     )
-    seqs = lines.where(F.col("seq").isNotNull()).groupBy("seq").agg(F.count(F.lit(1)).alias("_x")).agg(
-        F.count(F.lit(1)).alias("_seqs")
-    )
-    one = weighted.crossJoin(seqs)
-    one = one.withColumn("repeated_seq", F.col("_with_seq") - F.col("_seqs")).withColumn(
-        "exact_copies", F.col("total") - F.col("_lines")
-    )
-    stacked = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).cast("long").alias("lines")) for c in QUALITY_CHECKS])
+    repeated = F.when(F.col("seq").isNotNull(), F.col("total") - 1).otherwise(0)
+    one = per_seq.withColumn("repeated_seq", repeated).withColumn("exact_copies", F.col("total") - F.col("_lines")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in QUALITY_CHECKS]
     )
+    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("lines")) for c in QUALITY_CHECKS]))
     return one.select(stacked.alias("_r")).select("_r.check", "_r.lines")
 
 

@@ -8,12 +8,14 @@ DataFrame. Jobs that must store results (tables, exports) do so under
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKind
-from tiltwatch.operators import activity, approx, follow, models, quality, series, sessions, survival
+from tiltwatch.operators import activity, approx, backtest, distributions, follow, models, quality, series, sessions, survival
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features, store
 from tiltwatch.sources import landing, sinks, tables
@@ -343,6 +345,11 @@ def follow_counts_window_sweep(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
+def exit_rate_by_event(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per event name and outcome, how often an exit follows within the window, compared with events overall."""
+    return follow.exit_rates(decoded_events(spark, tables_dir), within_s=within_s)
+
+
 # ---------------------------------------------------------------- sessions
 
 
@@ -356,6 +363,11 @@ def session_stats_per_account(spark: SparkSession, tables_dir: str, gap_minutes:
     return sessions.session_stats(sessions.account_sessions(decoded_events(spark, tables_dir), gap_minutes))
 
 
+def session_tilt_exits(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Per session, its length, its tilt exits of each kind and whether it ended with one."""
+    return sessions.session_tilt_exits(decoded_events(spark, tables_dir), within_s)
+
+
 # ---------------------------------------------------------------- approximate aggregates
 
 
@@ -482,6 +494,14 @@ def _labelled_features(spark: SparkSession, tables_dir: str, within_s: float = 1
     return features.churn_feature_table(events, tables.churn_labels(spark, tables_dir), within_s)
 
 
+def _stored(table: DataFrame, name: str) -> DataFrame:
+    """An account table written once, so that each step of fitting and scoring reads it and not the log."""
+    spark = table.sparkSession
+    path = f"{sinks.output_root(spark)}/model_inputs/{name}"
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def kaplan_meier_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Kaplan-Meier curve over survival days of labelled accounts, churn as the event."""
     obs = survival.survival_observations(_labelled_features(spark, tables_dir))
@@ -491,7 +511,7 @@ def kaplan_meier_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cox_tilt_hazard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cox proportional-hazards coefficients of churn on tilt exits and log activity."""
-    table = _labelled_features(spark, tables_dir)
+    table = _stored(_labelled_features(spark, tables_dir), "tilt_hazard")
     tilt = sum((F.col(c) for c in TILT_COLUMNS.values()), F.lit(0))
     obs = (
         survival.survival_observations(table)
@@ -504,24 +524,41 @@ def cox_tilt_hazard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "covariate string, coef double, hazard_ratio double")
 
 
-def _base_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return features.account_base_table(decoded_events(spark, tables_dir), tables.churn_labels(spark, tables_dir))
+def _base_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    labels = tables.churn_labels(spark, tables_dir)
+    return _stored(features.account_base_table(decoded_events(spark, tables_dir), labels), name)
 
 
 def churn_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Churn probability per labelled account from a model trained on non-holdout accounts; model stored."""
-    return models.churn_classifier(_base_table(spark, tables_dir), f"{sinks.output_root(spark)}/churn_model")
+    return models.churn_classifier(_base_table(spark, tables_dir, "churn_classifier"), f"{sinks.output_root(spark)}/churn_model")
+
+
+def churn_classifier_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good the churn model is on accounts of the panel that it has not seen: ranking, log-loss, calibration."""
+    log = tables.read_table(spark, tables_dir, "panel_log")
+    decoded = consolidate(log, tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir))
+    base = features.account_base_table(with_event_time(decoded), tables.read_table(spark, tables_dir, "panel_labels"))
+    return models.churn_evaluation(_stored(base, "churn_evaluation"))
+
+
+def churn_backtest_dataset(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2017, 1, 30), cutoffs: int = 5
+) -> DataFrame:
+    """Churn training rows from the log alone, at weekly cutoffs from ``first`` on."""
+    dates = [first + dt.timedelta(weeks=n) for n in range(cutoffs)]
+    return backtest.churn_backtest(decoded_events(spark, tables_dir), dates)
 
 
 def survival_time_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted survival days per labelled account from a model trained on non-holdout accounts."""
-    return models.survival_days_regression(_base_table(spark, tables_dir))
+    return models.survival_days_regression(_base_table(spark, tables_dir, "survival_days"))
 
 
 def player_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behavioural segments of all accounts from activity and tilt features."""
     feats = features.account_features(decoded_events(spark, tables_dir))
-    return models.player_segments(feats)
+    return models.player_segments(_stored(feats, "player_segments"))
 
 
 def stratified_account_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
@@ -530,13 +567,23 @@ def stratified_account_sample(spark: SparkSession, tables_dir: str, fraction: fl
     return models.stratified_sample(pairs, fraction, seed)
 
 
-def churn_risk_scoring_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the accounts of the landing delivery with a churn model trained on the main log."""
-    train = models.churn_training_rows(_base_table(spark, tables_dir))
-    model = models.fit_churn_model(train)
+def _delivery_features(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Account features of the landing delivery, which is unpacked once."""
     lt, lc = tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir)
     raw = landing.read_event_shards(tables.landing_files(spark, tables_dir)).drop("shard")
-    events = with_event_time(consolidate(raw, lt, lc))
-    delivery = models.model_features(features.account_features(events))
-    scored = models.churn_probability(model, delivery)
-    return scored.select(KEY, "churn_probability")
+    events = with_event_time(_stored(consolidate(raw, lt, lc), f"{name}_events"))
+    return features.account_features(events)
+
+
+def churn_risk_scoring_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the accounts of the landing delivery with a churn model trained on the main log."""
+    model = models.fit_churn_model(models.churn_training_rows(_base_table(spark, tables_dir, "risk_scoring")))
+    delivery = models.model_features(_delivery_features(spark, tables_dir, "risk_scoring"))
+    return models.churn_probability(model, delivery).select(KEY, "churn_probability")
+
+
+def delivery_feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model features of a delivery's accounts have moved from those of the main log."""
+    main = _stored(features.account_features(decoded_events(spark, tables_dir)), "drift_main")
+    delivery = _stored(_delivery_features(spark, tables_dir, "drift"), "drift_delivery")
+    return distributions.feature_drift(main, delivery, models.FEATURE_COLUMNS)

@@ -3,10 +3,9 @@
 The landing folder is read as a whole-file table (``path``, ``modificationTime``,
 ``length``, ``content``), the shape of ``spark.read.format("binaryFile")``.
 Routing is a column expression on the file name. Unpacking runs on the
-executors in ``mapInPandas``: each archive row is opened in memory, members
-are streamed one at a time, and gzip CSV shards are parsed in chunks into
-Arrow batches, so the driver never sees file bytes and archives spread over
-tasks. Columns are aligned by header name, never by position.
+executors in ``mapInPandas``: each archive row is opened in memory and its
+gzip CSV shards, still packed, spread over tasks, which parse them in chunks into
+Arrow batches. The driver never sees file bytes. Columns are aligned by header name, never by position.
 
 Member names are checked before anything is read: a member whose path is
 absolute or has a ``..`` segment would escape the extraction folder and is
@@ -129,16 +128,24 @@ def _is_shard(member: str) -> bool:
     return base.endswith(SHARD_SUFFIX) and not base.startswith(".")
 
 
-def _shard_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _member_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for files in batches:
         for path, content in zip(files["path"], files["content"]):
             for member, opener in _members(path, bytes(content)):
-                if escapes_folder(member) or not _is_shard(member):
-                    continue
-                with opener() as raw, gzip.open(raw, "rt", encoding="utf-8-sig", newline="") as text:
-                    for chunk, _ in _read_csv_chunks(text, GAME_LOG_COLUMNS):
-                        chunk.insert(0, "shard", _shard_name(member))
-                        yield chunk
+                data = None
+                if _is_shard(member) and not escapes_folder(member):
+                    with opener() as raw:
+                        data = raw.read()
+                yield pd.DataFrame({"path": [path], "member": [member], "data": [data]})
+
+
+def _shard_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for members in batches:
+        for member, data in zip(members["member"], members["data"]):
+            with gzip.open(io.BytesIO(data), "rt", encoding="utf-8-sig", newline="") as text:
+                for chunk, _ in _read_csv_chunks(text, GAME_LOG_COLUMNS):
+                    chunk.insert(0, "shard", _shard_name(member))
+                    yield chunk
 
 
 def _label_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -155,33 +162,29 @@ def _label_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _member_report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     expected = list(GAME_LOG_COLUMNS)
-    for files in batches:
+    for members in batches:
         out = []
-        for path, content in zip(files["path"], files["content"]):
-            for member, opener in _members(path, bytes(content)):
-                if escapes_folder(member):
-                    out.append((path, member, "rejected_path", None))
-                    continue
-                if not _is_shard(member):
-                    out.append((path, member, "not_shard", None))
-                    continue
-                lines, header = 0, None
-                with opener() as raw, gzip.open(raw, "rt", encoding="utf-8-sig", newline="") as text:
-                    for chunk, cols in _read_csv_chunks(text, GAME_LOG_COLUMNS):
-                        lines += len(chunk)
-                        header = cols
-                if header is None:
-                    with opener() as raw, gzip.open(raw, "rt", encoding="utf-8-sig", newline="") as text:
-                        header = list(pd.read_csv(text, dtype=str, nrows=0).columns)
-                if not set(expected) <= set(header):
-                    status = "missing_columns"
-                elif set(header) - set(expected):
-                    status = "extra_columns"
-                elif header != expected:
-                    status = "reordered"
-                else:
-                    status = "ok"
-                out.append((path, member, status, lines))
+        for path, member, data in zip(members["path"], members["member"], members["data"]):
+            if data is None:
+                out.append((path, member, "rejected_path" if escapes_folder(member) else "not_shard", None))
+                continue
+            lines, header = 0, None
+            with gzip.open(io.BytesIO(data), "rt", encoding="utf-8-sig", newline="") as text:
+                for chunk, cols in _read_csv_chunks(text, GAME_LOG_COLUMNS):
+                    lines += len(chunk)
+                    header = cols
+            if header is None:
+                with gzip.open(io.BytesIO(data), "rt", encoding="utf-8-sig", newline="") as text:
+                    header = list(pd.read_csv(text, dtype=str, nrows=0).columns)
+            if not set(expected) <= set(header):
+                status = "missing_columns"
+            elif set(header) - set(expected):
+                status = "extra_columns"
+            elif header != expected:
+                status = "reordered"
+            else:
+                status = "ok"
+            out.append((path, member, status, lines))
         yield pd.DataFrame(out, columns=["path", "member", "status", "lines"]).astype({"lines": "Int64"})
 
 
@@ -190,10 +193,16 @@ def _spread(files: DataFrame) -> DataFrame:
     return files.repartition("path")
 
 
+def archive_members(files: DataFrame) -> DataFrame:
+    """Each member of the event archives, spread over tasks; ``data`` holds the gzip bytes of shards, else NULL."""
+    archives = route(files).where(F.col("route") == "events").select("path", "content")
+    members = _spread(archives).mapInPandas(_member_rows, "path string, member string, data binary")
+    return members.repartition("path", "member")
+
+
 def read_event_shards(files: DataFrame) -> DataFrame:
     """Every data line of every shard in the event archives, as (shard, nine log columns)."""
-    archives = route(files).where(F.col("route") == "events").select("path", "content")
-    return _spread(archives).mapInPandas(_shard_rows, SHARD_SCHEMA)
+    return archive_members(files).where(F.col("data").isNotNull()).mapInPandas(_shard_rows, SHARD_SCHEMA)
 
 
 def read_delivered_labels(files: DataFrame) -> DataFrame:
@@ -204,5 +213,4 @@ def read_delivered_labels(files: DataFrame) -> DataFrame:
 
 def shard_report(files: DataFrame) -> DataFrame:
     """One row per member of every event archive: status and data lines of shards read."""
-    archives = route(files).where(F.col("route") == "events").select("path", "content")
-    return _spread(archives).mapInPandas(_member_report, REPORT_SCHEMA)
+    return archive_members(files).mapInPandas(_member_report, REPORT_SCHEMA)

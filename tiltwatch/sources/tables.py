@@ -58,6 +58,8 @@ SCHEMAS = {
     "log_types": LOG_TYPES_SCHEMA,
     "log_codes": LOG_CODES_SCHEMA,
     "churn_labels": LABELS_SCHEMA,
+    "panel_log": GAME_LOG_SCHEMA,
+    "panel_labels": LABELS_SCHEMA,
     "landing_files": LANDING_FILES_SCHEMA,
 }
 
