@@ -1,5 +1,6 @@
 """Sketch-based and model queries on the smallest tables, checked against exact values and row rules."""
 
+import math
 import os
 
 import pytest
@@ -74,3 +75,18 @@ def test_nearest_quantiles_of_tied_values(spark):
     found = approx.nearest_quantiles(rows, "days", (0.25, 0.5, 0.75), group="label").collect()
     assert {(r.label, r.p, r.value, r.n) for r in found if r.label == "1"} == {("1", 0.25, 9, 100), ("1", 0.5, 9, 100), ("1", 0.75, 10, 100)}
     assert {(r.value, r.n) for r in found if r.label == "0"} == {(4, 1)}
+
+
+def test_churn_model_on_unseen_accounts(spark, folder):
+    """The panel has enough labelled accounts to judge the model."""
+    found = {r.measure: r for r in jobs.churn_classifier_evaluation(spark, folder).collect()}
+    auc, loss = found["auc"], found["log_loss"]
+    share = auc.churned / auc.accounts
+    assert auc.accounts >= 200 and auc.value >= 0.68
+    assert loss.value < -(share * math.log(share) + (1 - share) * math.log(1 - share))
+
+
+def test_drift_covers_every_model_feature(spark, folder):
+    found = jobs.delivery_feature_drift(spark, folder).collect()
+    assert [sorted(r.feature for r in found), len(found)] == [sorted(models.FEATURE_COLUMNS), 10]
+    assert all(r.main_accounts > 0 and r.delivery_accounts > 0 and 0 <= r.drift <= 1 for r in found)

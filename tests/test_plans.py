@@ -46,3 +46,18 @@ def test_ranked_dates_plan_windows_account_days_only(spark, folder):
 def test_landing_is_the_only_python_stage(spark, folder):
     shards = jobs.landing.read_event_shards(tables.landing_files(spark, folder))
     assert "MapInPandas" in plan_of(shards)
+
+
+def scans_of_log(df) -> int:
+    """Scans of the log that ran: reused shuffles are not scanned again."""
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum("FileScan" in line and "game_log" in line for line in plan.splitlines())
+
+
+@pytest.mark.parametrize(
+    "job", [jobs.account_sessions, jobs.raw_log_quality_report, jobs.recency_frequency_scores, jobs.weekly_cohort_retention,
+            jobs.exit_rate_by_event]
+)
+def test_one_scan_of_the_log(spark, folder, job):
+    assert scans_of_log(job(spark, folder)) == 1

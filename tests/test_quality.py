@@ -99,3 +99,14 @@ def test_labels_and_dictionaries(spark):
     codes = spark.createDataFrame([("Unused", 0, "a"), ("Unused", 1, "b")], "Category string, Code int, Code_Description string")
     found = {(r[0], r[1], r[2]) for r in quality.dictionary_consistency(types, codes).collect()}
     assert found == {("repeated_logid", "1", 2), ("missing_category", "Missing", 1), ("unused_category", "Unused", 2)}
+
+
+def test_reports_of_an_empty_log(spark):
+    from helpers import decoded
+    from tiltwatch.operators import activity
+    from tiltwatch.sources.tables import GAME_LOG_SCHEMA, LOG_TYPES_SCHEMA
+
+    report = quality.raw_log_quality_report(spark.createDataFrame([], GAME_LOG_SCHEMA), spark.createDataFrame([], LOG_TYPES_SCHEMA))
+    assert {tuple(r) for r in report.collect()} == {(check, 0) for check in quality.QUALITY_CHECKS}
+    totals = activity.daily_event_totals_rollup(decoded(spark, []))
+    assert [tuple(r) for r in totals.collect()] == [("all", None, None, 0)]

@@ -93,11 +93,12 @@ def recency_frequency(events: DataFrame, as_of=None, key: str = KEY) -> DataFram
     """Per account with a parseable time: last active day, days since it, active days, events.
 
     ``as_of`` defaults to the latest UTC date in the log, the NULL account
-    included. It is taken from the per-account rows and attached to each as a
-    one-row broadcast. Both uses of those rows need all their columns and
-    filter only on aggregates, so that Spark shuffles the log once for both.
+    included, and is attached to every account as a one-row broadcast. Both
+    start from the same reduction with the same columns, so that Spark
+    shuffles the log once for both.
     """
-    per_all = events.groupBy(key).agg(
+    seen = events.groupBy(key, "event_date", "seq").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 0")
+    per_all = seen.groupBy(key).agg(
         F.max("event_date").alias("last_active_date"),
         F.count_distinct("event_date").alias("active_days"),
         F.count_distinct("seq").alias("events"),
@@ -105,8 +106,7 @@ def recency_frequency(events: DataFrame, as_of=None, key: str = KEY) -> DataFram
     )
     base = per_all.where(F.col("_named") & F.col("last_active_date").isNotNull())
     if as_of is None:
-        newest = F.max(F.struct("last_active_date", "active_days", "events", "_named"))
-        anchor = per_all.agg(newest.alias("_newest")).select(F.col("_newest.last_active_date").alias("_as_of"))
+        anchor = seen.agg(F.max("event_date").alias("_as_of"))
         base = base.crossJoin(F.broadcast(anchor))
         as_of_col = F.col("_as_of")
     else:
@@ -175,7 +175,7 @@ def weekly_cohort_retention(events: DataFrame, key: str = KEY) -> DataFrame:
     )
     # Weeks with any activity. Four-digit years bound this to about 520,000
     # Mondays (a few MB) whatever the log's volume, so it is safe to broadcast.
-    all_weeks = F.broadcast(active.select("week").distinct())
+    all_weeks = F.broadcast(active.groupBy("week").agg(F.sum("active").alias("_n")).where("_n > 0").select("week"))
     grid = sizes.join(all_weeks, F.col("week") >= F.col("cohort_week"))
     out = grid.join(active, ["cohort_week", "week"], "left").select(
         "cohort_week",
