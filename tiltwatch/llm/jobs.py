@@ -133,5 +133,4 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: expected severity of toxic language, likeliest grade, and whether it counts as toxic."""
     docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out()).select("doc_id", "toxic"), "doc_id")
-    return toxicity.score_toxicity(docs, labelled).withColumn("held_out", held_out())
+    return toxicity.score_toxicity(docs, labels.where(~held_out())).withColumn("held_out", held_out())

@@ -150,24 +150,28 @@ def _score(weights: np.ndarray, thresholds: np.ndarray):
 
 
 def score_toxicity(
-    docs: DataFrame, labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
+    docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic"
 ) -> DataFrame:
-    """Grade the toxicity of every text of ``docs`` after learning from ``labelled`` (1 toxic, 0 clean).
+    """Grade the toxicity of every text of ``docs`` after learning from those that ``labels`` names (1 toxic, 0 clean).
 
     Returns a row per input row: ``id_col``, severity (expected grade, 0 to 2),
     grade (the likeliest) and toxic (the severity reaches the cut that served best on a quarter of the sample, kept from learning).
 
-    Texts that are null or have no words are of severity 0, and so are all if the labels do not show both
+    Texts that are null or have no words are of severity 0, and so are all if the labelled texts do not show both
     classes. Rows with a null label are not learned from. Learning uses a sample of about SAMPLE_TEXTS texts per class.
     """
-    known = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull())
-    known = known.select(F.col(text_col).alias("body"), F.col(label_col).alias("label"), F.xxhash64(id_col, F.lit("toxic")).alias("draw"))
+    draw = F.xxhash64("id", F.lit("toxic")).alias("draw")
+    known = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
-    if len(counts) < 2:
+    sample = []
+    if len(counts) == 2:
+        share = F.when(F.col("label") == 1, SAMPLE_TEXTS / counts[1]).otherwise(SAMPLE_TEXTS / counts[0])
+        drawn = known.select("id", "label", draw).where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20))
+        # The counts bound the drawn labels to about SAMPLE_TEXTS a class, so no text is shuffled to meet them.
+        sample = texts.where("body is not null").join(F.broadcast(drawn), "id").orderBy("draw").select("body", "label").collect()
+    if len({r.label for r in sample}) < 2:
         return texts.select(F.col("id").alias(id_col), F.lit(0.0).alias("severity"), F.lit(0).alias("grade"), F.lit(False).alias("toxic"))
-    share = F.when(F.col("label") == 1, SAMPLE_TEXTS / counts[1]).otherwise(SAMPLE_TEXTS / counts[0])
-    sample = known.where(F.pmod("draw", F.lit(1 << 20)) < share * (1 << 20)).orderBy("draw").select("body", "label").collect()
     weights, thresholds, cut = learn([r.body for r in sample], np.array([r.label for r in sample]), counts)
     kinds = f"id {docs.schema[id_col].dataType.simpleString()}, severity double, grade int"
     found = texts.mapInArrow(_score(weights, thresholds), kinds)
