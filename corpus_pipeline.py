@@ -26,25 +26,35 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return found.where(~unknown).select("row.*")
 
 
+def with_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Documents as a struct ``row``, with a ``key`` that no two of them share, in order of their ids; those without an id come last.
+
+    Ids that are all there and all differ are the keys themselves. Otherwise the sorted documents are numbered, and
+    stored so that every later read finds the same numbers.
+    """
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("key"), F.struct("*").alias("row"))
+    if rows.groupBy("key").count().where("key is null or count > 1").isEmpty():
+        return rows
+    placed = rows.withColumn("place", F.monotonically_increasing_id())  # spreads a frequent id over the sorted parts
+    numbered = placed.orderBy(F.col("key").asc_nulls_last(), "place").select(F.monotonically_increasing_id().alias("key"), "row")
+    return Staging(spark, "keys").write(numbered, "documents")
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least id of every group of near duplicates."""
-    dropped = near_dedup.near_duplicate_groups(spark, docs).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of every group of near duplicates: that with the least id, and one only if several share it."""
+    rows = with_keys(spark, docs)
+    groups = near_dedup.near_duplicate_groups(spark, rows.select("key", F.col("row.text").alias("text")), "key")
+    return rows.join(groups.where("not kept").select("key"), "key", "left_anti").select("row.*")
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier in the corpus; documents of which nothing is left go."""
-    others = tuple(name for name in docs.columns if name not in ("doc_id", "text"))
-    rows = docs.withColumn("text", F.struct("text", *others))  # keeps clear of names that clash
-    cut = suffix_dedup.remove_repeated_passages(
-        spark, rows.select("doc_id", "text", F.col("text.text").alias("body")), text_col="body", carry=("text",), whole_characters=True
-    )
-    left = F.when(F.col("text.text").isNotNull(), F.col("kept").cast("string"))
-    rest = {name: F.col(f"text.`{name}`") for name in others}
-    changed = {"text": left} | ({"n_chars": F.length(left).cast("bigint")} if "n_chars" in others else {})
+    rows = with_keys(spark, docs).withColumn("body", F.col("row.text"))
+    cut = suffix_dedup.remove_repeated_passages(spark, rows, "key", "body", carry=("row",), whole_characters=True)
+    left = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
+    changed = {"text": left} | ({"n_chars": F.length(left).cast("bigint")} if "n_chars" in docs.columns else {})
     found = cut.where("size(removed) = 0 or length(kept) > 0")
-    columns = {"doc_id": F.col("doc_id")} | rest | changed
-    return found.select(*(columns[name].alias(name) for name in docs.columns))
+    return found.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

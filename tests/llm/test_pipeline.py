@@ -41,6 +41,22 @@ def test_stages_drop_and_keep(spark, tmp_path, tokenizer_file):
     assert sum(p.length for p in pieces) == tokens == sum(len(np.frombuffer(p.token_ids, "<u4")) for p in pieces)
 
 
+def test_rows_that_share_an_id_or_have_none_are_told_apart(spark, tmp_path):
+    rng = random.Random(7)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    texts, passage = [prose(60) for _ in range(6)], prose(40)
+    rows = [(i, t) for i, t in enumerate(texts[:4])] * 2 + [(None, texts[4])] * 3 + [(None, texts[0]), (9, texts[5]), (8, texts[5])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted([*enumerate(texts[:4]), (None, texts[4]), (8, texts[5])], key=str)
+
+    rows = [(5, f"{passage} {texts[0]}"), (5, f"{texts[1]} {passage}"), (None, f"{texts[2]} {passage}"), (None, f"{passage} {texts[3]}"), (2, passage)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    left = corpus_pipeline.without_repeated_passages(spark, docs, "").collect()
+    assert len(left) == 5 and [r.doc_id for r in left if passage in r.text] == [2]
+    assert all(any(t[5:-5] in r.text for r in left) for t in texts[:4])  # letters beside the passage may be the same by chance
+
+
 def test_no_rows(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([], KINDS).write.parquet(f"{folder}/documents.parquet")
