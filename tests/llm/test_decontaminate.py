@@ -52,13 +52,13 @@ def test_matches_equal_plain_search(spark, make_docs):
 def test_longest_match_and_blocks(spark, make_docs, monkeypatch):
     text = " ".join(f"w{n}" for n in range(60))
     docs = make_docs([(1, f"x y {text} z"), (None, text), (1, f"x y {text} z")])
-    benchmark = spark.createDataFrame([(7, text), (8, f"v {text}"), (None, text)], "item_id bigint, text string")
-    wanted = [(7, 2, 60), (8, 2, 60)]
+    benchmark = spark.createDataFrame([(7, text), (8, f"v {text}"), (None, text)], "item_id bigint, text string")  # an item without an id counts too
+    wanted = [(7, 2, 60), (8, 2, 60), (None, 2, 60)]
     for block in (1 << 20, 1):
         monkeypatch.setattr("tiltwatch.llm.decontaminate.BLOCK_WORDS", block)
         found = find_benchmark_passages(spark, docs, benchmark).collect()
         assert [r.doc_id for r in found].count(1) == 2 and len(found) == 3
-        assert [sorted(map(tuple, r.matches)) for r in found if r.doc_id] == [wanted, wanted]
+        assert [sorted(map(tuple, r.matches), key=str) for r in found if r.doc_id] == [wanted, wanted]
 
 
 def test_no_rows(spark, make_docs):

@@ -188,13 +188,13 @@ def find_benchmark_passages(
     Returns a row per input row: ``id_col``, n_words and matches (item_id, start and
     words; a start counts the document's words before it).
 
-    Null texts have no words. Items without an id or text are left out. Rows
+    Null texts have no words. Items without a text are left out; matches of items without an id have a null item_id. Rows
     that repeat an id are searched each on its own. ``id_col`` may have any type,
     a struct of all columns too. A benchmark larger than
     BLOCK_WORDS is searched block by block.
     """
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
-    items = benchmark.select(F.col(item_col).cast("bigint"), F.col(item_text_col).cast("string")).dropna()
+    items = benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).cast("string").alias("body")).dropna(subset="body")
     blocks = [spark.sparkContext.broadcast(vars(block)) for block in _blocks(items, window)]
     kinds = StructType().add("id", docs.schema[id_col].dataType).add("body", "string").add("n_words", "long").add("matches", MATCHES)
     for number, block in enumerate(blocks or [spark.sparkContext.broadcast(vars(Items.read([0], [""], window)))]):
