@@ -61,6 +61,14 @@ def test_longest_match_and_blocks(spark, make_docs, monkeypatch):
         assert [sorted(map(tuple, r.matches), key=str) for r in found if r.doc_id] == [wanted, wanted]
 
 
+def test_one_block_at_a_time_is_in_memory(spark, make_docs, monkeypatch):
+    monkeypatch.setattr("tiltwatch.llm.decontaminate.BLOCK_WORDS", 1)
+    benchmark = spark.createDataFrame([(n, f"item {n}") for n in range(3)], "item_id bigint, text string")
+    found = find_benchmark_passages(spark, make_docs([(1, "item 0, item 2")]), benchmark)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sorted(m.item_id for m in found.first().matches) == [0, 2]
+
+
 def test_no_rows(spark, make_docs):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert find_benchmark_passages(spark, make_docs([]), none).collect() == []

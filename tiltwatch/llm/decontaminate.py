@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from tiltwatch.functions.shipping import ship_with_tasks
+from tiltwatch.llm.staging import Staging
 from tiltwatch.llm.suffix_dedup import merged_spans
 from tiltwatch.llm.text import run_hashes, utf8_slices, word_codes, word_hashes
 
@@ -191,14 +192,25 @@ def find_benchmark_passages(
     Null texts have no words. Items without a text are left out; matches of items without an id have a null item_id. Rows
     that repeat an id are searched each on its own. ``id_col`` may have any type,
     a struct of all columns too. A benchmark larger than
-    BLOCK_WORDS is searched block by block.
+    BLOCK_WORDS is searched block by block, each in a pass of its own. The matches are
+    stored between passes, so that only one block at a time is in memory.
     """
     found = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("body"))
     items = benchmark.select(F.col(item_col).cast("bigint").alias("id"), F.col(item_text_col).cast("string").alias("body")).dropna(subset="body")
-    blocks = [spark.sparkContext.broadcast(vars(block)) for block in _blocks(items, window)]
     kinds = StructType().add("id", docs.schema[id_col].dataType).add("body", "string").add("n_words", "long").add("matches", MATCHES)
-    for number, block in enumerate(blocks or [spark.sparkContext.broadcast(vars(Items.read([0], [""], window)))]):
-        found = found.mapInArrow(_search(block, keep_text=number + 1 < len(blocks)), kinds)
+    blocks = _blocks(items, window)
+    block, following = next(blocks, None) or Items.read([0], [""], window), next(blocks, None)
+    stage = Staging(spark, "benchmark-passages") if following else None
+    before = None
+    while following:
+        sent = spark.sparkContext.broadcast(vars(block))
+        after = stage.write(found.mapInArrow(_search(sent, keep_text=True), kinds), "matches")
+        sent.destroy()
+        if before is not None:
+            stage.discard(before)
+        found = before = after
+        block, following = following, next(blocks, None)
+    found = found.mapInArrow(_search(spark.sparkContext.broadcast(vars(block)), keep_text=False), kinds)
     return found.select(F.col("id").alias(id_col), "n_words", "matches")
 
 
