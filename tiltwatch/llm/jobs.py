@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 from tiltwatch.llm import (
     chat,
     decontaminate,
+    fill_in_middle,
+    importance_sample,
     language_id,
     near_dedup,
     packing,
+    passage_dedup,
     quality,
     suffix_dedup,
     toxicity,
@@ -134,3 +137,24 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: expected severity of toxic language, likeliest grade, and whether it counts as toxic."""
     docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
     return toxicity.score_toxicity(docs, labels.where(~held_out())).withColumn("held_out", held_out())
+
+
+def known_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in runs of 50 that an earlier document has, and a digest of the others."""
+    found = passage_dedup.remove_known_passages(spark, _table(spark, tables_dir, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span.stop - span.start)
+    return found.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how much its words are like those of the benchmark, and its rank if it is among the tenth drawn."""
+    docs, target = (_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    drawn = importance_sample.draw_like_target(spark, docs, target, longest_run=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document: how it was cut for learning to fill in a middle, with digests of the output and the text rebuilt from it."""
+    moved = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(_table(spark, tables_dir, "documents")))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256")
+    return moved.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", *digests)
