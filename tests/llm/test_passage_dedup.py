@@ -57,7 +57,7 @@ def made_up_rows(seed: int) -> list[tuple[int | None, str | None]]:
     return rows + [(None, common), (None, None), (7, rows[9][1]), (7, rows[7][1]), (307, common.upper())]
 
 
-@pytest.mark.parametrize("crowded", [3, 512])
+@pytest.mark.parametrize("crowded", [3, 64])
 def test_every_known_run_goes(spark, make_docs, crowded):
     rows = made_up_rows(seed=crowded)
     random.Random(1).shuffle(rows)

@@ -34,7 +34,7 @@ PLACING_WORDS = 8
 #: Windows in one passage at most; only texts that repeat a few words over and over have longer ones.
 LONGEST_PASSAGE = 4096
 #: Passages that a task matches with one automaton; shards with more are crowded.
-CROWDED = 512
+CROWDED = 64
 
 
 class PassageAutomaton:
