@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tiltwatch.llm.staging import Staging
@@ -34,14 +34,16 @@ def connected_components(stage: Staging, links: DataFrame) -> DataFrame:
     and small-star steps, which keep the links few and halve distances, until
     every node points straight at its least one. Nodes that are the least of
     their component, or have no links, have no row.
+
+    The links are stored first, since every step reads them several times.
     """
-    table, before = None, None
+    table, before = stage.write(links, "links"), None
     while True:
-        step = _towards_least(_towards_least(links, larger_only=True), larger_only=False)
-        previous, table = table, stage.write(step, "links")
-        state = table.agg(F.count("*"), F.sum(F.hash("a", "b"))).first()
-        if previous is not None:
-            stage.discard(previous)
-        if state == before:
+        step = _towards_least(_towards_least(table, larger_only=True), larger_only=False)
+        seen = Observation()
+        seen_step = step.observe(seen, F.count("*").alias("n"), F.sum(F.hash("a", "b")).alias("sum"))
+        previous, table = table, stage.write(seen_step, "links")
+        stage.discard(previous)
+        if seen.get == before:
             return table
-        links, before = table, state
+        before = seen.get
