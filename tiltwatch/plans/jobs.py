@@ -9,6 +9,7 @@ DataFrame. Jobs that must store results (tables, exports) do so under
 from __future__ import annotations
 
 import datetime as dt
+import zlib
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from tiltwatch.operators import activity, approx, backtest, distributions, follo
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features, store
 from tiltwatch.sources import landing, sinks, tables
+from tiltwatch.sources.files import read_log_codes
+from tiltwatch.sources.versions import VersionedTable
 
 KEY = "actor_account_id"
 
@@ -168,9 +171,9 @@ def followed_by_counts(
 
 
 def daily_event_series(spark: SparkSession, tables_dir: str, days: int = 28) -> DataFrame:
-    """Gap-filled 28-day series per account; stored as ``time_series_table``."""
+    """Gap-filled 28-day series per account, ordered by day; stored as ``time_series_table``."""
     out = series.daily_series(decoded_events(spark, tables_dir), days=days)
-    return sinks.replace_table(out, "time_series_table", f"{sinks.output_root(spark)}/time_series_table")
+    return series.order_series(sinks.replace_table(out, "time_series_table", f"{sinks.output_root(spark)}/time_series_table"))
 
 
 def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,7 +244,7 @@ def quarantine_bad_log_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
         kept = tagged.drop("reason") if line_set == "clean" else tagged
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(name, path=f"{path}/line_set={line_set}", source="parquet", schema=kept.schema)
-    return spark.read.schema(tagged.schema).parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path).select(*tagged.columns)
 
 
 def unknown_log_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -466,26 +469,34 @@ def event_store_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def incremental_event_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the main log and the landing delivery into the seq-keyed consolidated table.
+    """Merge the main log and the landing delivery into the consolidated table, which has one row for each seq.
 
-    The main log is merged first and the delivery after it (a delivered copy
-    of a seq replaces the main log's). The table lasts from run to run; each
-    run replaces what it holds of these two sources.
+    A delivered copy of a seq replaces the main log's. Each folder of inputs has a
+    merged table of its own, which lasts from run to run and keeps every delivery that it was given.
     """
-    root = f"{sinks.output_root(spark)}/merged_events"
+    root = f"{sinks.output_root(spark)}/merged_events/{zlib.crc32(tables_dir.encode()):08x}"
     table, aside = f"{root}/table", f"{root}/set_aside"
     lt, lc = tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir)
-    main = consolidate(tables.game_log(spark, tables_dir), lt, lc)
-    store.merge_by_seq(main, 0, table, aside, "game_log")
-    delivery_path = f"{root}/delivery"
-    landing.read_event_shards(tables.landing_files(spark, tables_dir)).drop("shard").write.mode("overwrite").parquet(
-        delivery_path
-    )
-    delivery = consolidate(spark.read.parquet(delivery_path), lt, lc)
-    store.merge_by_seq(delivery, 1, table, aside, "landing")
+    store.merge_by_seq(consolidate(tables.game_log(spark, tables_dir), lt, lc), 0, table, aside, "game_log")
+    files = tables.landing_files(spark, tables_dir)
+    name = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length")))).first()[0]
+    raw = _stored(landing.read_event_shards(files).drop("shard"), f"delivery_{name}")
+    store.merge_by_seq(consolidate(raw, lt, lc), 1, table, aside, f"delivery-{name}")
     return store.read_merged(spark, table)
 
 
+def backfill_codes(spark: SparkSession, tables_dir: str, codes_csv: str, folder: str) -> DataFrame:
+    """Bring the consolidated events stored under ``folder`` up to date with a delivered code dictionary.
+
+    The events are decoded and stored first if the folder has none yet. Returns the stored table.
+    """
+    table = VersionedTable(spark, folder, store.CONSOLIDATED_SCHEMA)
+    if not table.version():
+        table.append(consolidated(spark, tables_dir), sinks.MAX_ROWS_PER_FILE)
+    store.adopt_codes(table, read_log_codes(spark, codes_csv))
+    return table.read()
+
+
 # ---------------------------------------------------------------- survival and models
 
 
