@@ -10,6 +10,7 @@ numbers per distinct day) reach the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 import numpy as np
@@ -106,3 +107,70 @@ def cox_ph(obs: DataFrame, covariates: Sequence[str], max_iter: int = 50, tol: f
     finally:
         centred.unpersist()
     return [(c, float(b)) for c, b in zip(covariates, beta)]
+
+
+def quit_observations(
+    events: DataFrame, tilt_exits: DataFrame, first: dt.date, last: dt.date, window_days: int = 7, silent_days: int = 28, key: str = KEY
+) -> DataFrame:
+    """A row per account and active day from ``first`` to ``last``: did it quit then, and what preceded.
+
+    It quits on a day that ``silent_days`` days without events follow. Covariates cover the ``window_days`` days up to that day: tilt
+    counts the exits in ``tilt_exits`` (account, seq, event_date), log_activity is the log of one more than all events. Both count
+    each seq once, however many days of the window have it: an event stays in the count for the
+    window's length or until its next copy. So a day's counts are running sums of events that enter and leave.
+    """
+    dated = events.where(F.col(key).isNotNull() & F.col("event_date").isNotNull())
+    nothing = F.lit(0).cast("long")
+    counted = [rows.where("seq is not null").select(key, "seq", "event_date", F.lit(kind).alias("kind")).distinct() for kind, rows in (("tilt", tilt_exits), ("activity", dated))]
+    copies = Window.partitionBy("kind", key, "seq").orderBy("event_date")
+    leaves = F.date_add("event_date", window_days)
+    spans = counted[0].union(counted[1]).withColumn("until", F.least(leaves, F.coalesce(F.lead("event_date").over(copies), leaves)))
+    edges = F.explode(F.array(F.struct(F.col("event_date").alias("day"), F.lit(1).alias("step")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("step"))))
+    steps = spans.select(key, "kind", edges.alias("edge")).select(
+        key, F.col("edge.day").alias("day"), *[F.when(F.col("kind") == kind, F.col("edge.step")).otherwise(0).cast("long").alias(kind) for kind in ("tilt", "activity")], F.lit(False).alias("active")
+    )
+    active = dated.select(key, F.col("event_date").alias("day"), nothing.alias("tilt"), nothing.alias("activity"), F.lit(True).alias("active")).distinct()
+    daily = steps.union(active).groupBy(key, "day").agg(F.sum("tilt").alias("tilt"), F.sum("activity").alias("activity"), F.max("active").alias("active"))
+    so_far = Window.partitionBy(key).orderBy("day")  # at most two rows per account and calendar day
+    later = so_far.rowsBetween(1, Window.unboundedFollowing)
+    back = F.min(F.when(F.col("active"), F.col("day"))).over(later)
+    rows = daily.select(
+        key, "day", "active", F.sum("tilt").over(so_far).cast("double").alias("tilt"), F.log1p(F.sum("activity").over(so_far).cast("double")).alias("log_activity"),
+        F.coalesce(back > F.date_add("day", silent_days), F.lit(True)).cast("int").alias("event"),
+    )
+    return rows.where(F.col("active") & F.col("day").between(F.lit(first), F.lit(last))).drop("active").withColumnRenamed("day", "time")
+
+
+def cox_by_day(obs: DataFrame, covariates: Sequence[str], max_iter: int = 50, tol: float = 1e-9) -> list[tuple[float, float]] | None:
+    """Coefficients and standard errors of proportional hazards in which only the observations of a day compete.
+
+    Ties are handled as by Breslow. None if no unique finite maximum exists. Every step is one aggregation by day.
+    """
+    p = len(covariates)
+    means = obs.agg(*[F.avg(c).alias(c) for c in covariates]).first()
+    centred = obs.select("time", "event", *[(F.col(c) - F.lit(float(means[c] or 0.0))).alias(c) for c in covariates])
+
+    def sums(beta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        rows = _risk_sums(centred.withColumn("time", F.unix_date("time")), covariates, beta).reshape(-1, 3 + 2 * p + p * p)
+        rows = rows[rows[:, 2 + p + p * p] > 0]
+        s0, mean, quits = rows[:, 1], rows[:, 2 : 2 + p] / rows[:, 1:2], rows[:, 2 + p + p * p]
+        spread = rows[:, 2 + p : 2 + p + p * p].reshape(-1, p, p) / s0[:, None, None] - mean[:, :, None] * mean[:, None, :]
+        covered = rows[:, 3 + p + p * p :].sum(axis=0)
+        return float(covered @ beta - quits @ np.log(s0)), covered - quits @ mean, np.einsum("d,dij->ij", quits, spread)
+
+    beta = np.zeros(p)
+    likelihood, gradient, information = sums(beta)
+    for _ in range(max_iter):
+        scale = np.sqrt(np.diag(information))
+        if not (scale > 0).all() or np.linalg.cond(information / np.outer(scale, scale)) > 1e12:
+            return None
+        step = np.linalg.solve(information, gradient)
+        if np.max(np.abs(step) * scale) < tol:
+            return list(zip((beta + step).tolist(), np.sqrt(np.diag(np.linalg.inv(information))).tolist()))
+        while True:
+            after = sums(beta + step)
+            if after[0] >= likelihood - 1e-9 * abs(likelihood):
+                break
+            step = step / 2
+        beta, (likelihood, gradient, information) = beta + step, after
+    return None

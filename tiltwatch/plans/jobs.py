@@ -14,9 +14,24 @@ import zlib
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tiltwatch.functions.vocabulary import EXIT, SETBACKS, TILT_COLUMNS, EventKind
-from tiltwatch.operators import activity, approx, backtest, distributions, follow, models, quality, series, sessions, survival
+from tiltwatch.operators import (
+    activity,
+    approx,
+    backtest,
+    change_points,
+    distributions,
+    follow,
+    lockstep,
+    models,
+    quality,
+    reach,
+    series,
+    sessions,
+    survival,
+)
 from tiltwatch.operators.decode import CONSOLIDATED_COLUMNS, consolidate, with_event_time
 from tiltwatch.plans import features, store
 from tiltwatch.sources import landing, sinks, tables
@@ -107,6 +122,27 @@ def top_accounts_by_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.top_accounts(decoded_events(spark, tables_dir), k=20)
 
 
+#: First and last day of regular play in the log; a few lines carry times far outside.
+FIRST_DAY, LAST_DAY = dt.date(2017, 1, 2), dt.date(2017, 3, 26)
+
+
+def rolling_unique_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly and 28-day reach on every day, answered from stored daily summaries.
+
+    Each call adds summaries of the rows it reads. Accounts that a day's summary has already count once, so a rerun, or late
+    rows that come with a later call, need no other day and no earlier log.
+    """
+    folder = f"{sinks.output_root(spark)}/daily_reach/{zlib.crc32(tables_dir.encode()):08x}"
+    table = VersionedTable(spark, folder, StructType.fromDDL(reach.SUMMARY_COLUMNS))
+    table.append(reach.daily_summaries(decoded_events(spark, tables_dir)))
+    return reach.rolling_unique_accounts(table.read())
+
+
+def activity_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods of steady activity of each account, with the change from the period before."""
+    return change_points.activity_periods(decoded_events(spark, tables_dir), FIRST_DAY, LAST_DAY)
+
+
 # ---------------------------------------------------------------- follow counts
 
 
@@ -535,6 +571,23 @@ def cox_tilt_hazard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "covariate string, coef double, hazard_ratio double")
 
 
+def time_varying_tilt_hazard(
+    spark: SparkSession, tables_dir: str, first: dt.date = dt.date(2017, 1, 9), last: dt.date = dt.date(2017, 2, 26), within_s: float = 10
+) -> DataFrame:
+    """How recent tilt exits and activity of panel accounts change the risk that a day is their last."""
+    log = tables.read_table(spark, tables_dir, "panel_log")
+    decoded = consolidate(log, tables.log_types(spark, tables_dir), tables.log_codes(spark, tables_dir))
+    events = with_event_time(decoded)
+    gaps = follow.latest_trigger_gaps(events, SETBACKS, EXIT, within_s)
+    tilt_exits = gaps.where(F.coalesce(*[f"gap_{k.name}_us" for k in SETBACKS]).isNotNull())
+    obs = _stored(survival.quit_observations(events, tilt_exits, first, last), "quit_observations")
+    total = obs.agg(F.count("*").alias("n"), F.coalesce(F.sum("event"), F.lit(0)).cast("long").alias("quits")).first()
+    names = ("tilt", "log_activity")
+    found = survival.cox_by_day(obs, names) or [(None, None)] * len(names)
+    rows = [(name, coef, None if coef is None else float(np.exp(coef)), error, total.n, total.quits) for name, (coef, error) in zip(names, found)]
+    return spark.createDataFrame(rows, "covariate string, coef double, hazard_ratio double, std_error double, observations bigint, quits bigint")
+
+
 def _base_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     labels = tables.churn_labels(spark, tables_dir)
     return _stored(features.account_base_table(decoded_events(spark, tables_dir), labels), name)
