@@ -40,6 +40,13 @@ def test_missing_and_repeated_ids_and_no_rows(spark, make_docs, tokenizer_file):
     assert pack_documents(make_docs([]), tokenizer_file).collect() == []
 
 
+def test_millions_of_blanks(spark, make_docs, tokenizer_file):
+    text = f"a{' ' * 2_000_000}b\n{'\n' * 1_000_000}"
+    pieces = pack_documents(make_docs([(1, text), (2, "b")]), tokenizer_file).where("doc_id = 1").orderBy("start").collect()
+    ids = np.concatenate([np.frombuffer(p.token_ids, "<u4") for p in pieces])
+    assert ids.tolist() == Tokenizer.from_file(tokenizer_file).encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_other_vocabularies_use_the_tokenizers_library(tokenizer_file):
     other = tokenizer_file.replace("byte_bpe_50k", "word_bpe_49k")
     assert encoder(other)("Two words").tolist() == Tokenizer.from_file(other).encode("Two words", add_special_tokens=False).ids

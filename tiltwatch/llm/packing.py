@@ -32,6 +32,7 @@ HELD_BACK = 16
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _encoders: dict[str, Callable[[str], np.ndarray]] = {}
+_any_text_encoders: dict[str, Callable[[str], np.ndarray]] = {}
 
 
 def _byte_letters() -> dict[str, int]:
@@ -41,11 +42,21 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def _any_text_encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
+    if tokenizer_file not in _any_text_encoders:
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        _any_text_encoders[tokenizer_file] = lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    return _any_text_encoders[tokenizer_file]
+
+
 def encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
     """A function from a text to its token ids, as the tokenizers library gives them without added special tokens.
 
     A byte-level vocabulary numbered in the order of its merges is encoded by
-    tiktoken, which gives the same ids several times faster.
+    tiktoken, which gives the same ids several times faster. Its splitter gives up on a million blanks in a
+    row; the tokenizers library encodes such texts.
     """
     if tokenizer_file not in _encoders:
         with open(tokenizer_file, encoding="utf-8") as file:
@@ -62,12 +73,16 @@ def encoder(tokenizer_file: str) -> Callable[[str], np.ndarray]:
             special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
             ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
             fast = tiktoken.Encoding("packing", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-            _encoders[tokenizer_file] = lambda text: fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
-        else:
-            from tokenizers import Tokenizer
 
-            slow = Tokenizer.from_file(tokenizer_file)
-            _encoders[tokenizer_file] = lambda text: np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
+            def encode(text: str) -> np.ndarray:
+                try:
+                    return fast.encode_to_numpy(text, allowed_special="all").astype("<u4")
+                except ValueError:
+                    return _any_text_encoder(tokenizer_file)(text)
+
+            _encoders[tokenizer_file] = encode
+        else:
+            _encoders[tokenizer_file] = _any_text_encoder(tokenizer_file)
     return _encoders[tokenizer_file]
 
 
