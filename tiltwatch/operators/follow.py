@@ -249,14 +249,12 @@ def window_sweep(
     )
 
 
-def exit_rates(
+def with_followed(
     events: DataFrame, outcome: EventKind = EXIT, within_s: float = 10, bucket_s: float = DEFAULT_BUCKET_SECONDS,
     key: str = "actor_account_id",
 ) -> DataFrame:
-    """Per event name and code: how many events an exit of the same account follows within ``within_s`` seconds.
+    """Events that are no exits, with ``_followed``: 1 if an exit of the same account comes within ``within_s`` seconds, else 0.
 
-    Events are counted by distinct seq. ``lift`` compares the rate with that
-    of all events that are no exits; it is NULL when no exit follows any.
     Exits are copied into the bucket before theirs when the window reaches back into it.
     """
     horizon_us, bucket_us = int(round(within_s * MICROS)), _bucket_micros(within_s, bucket_s)
@@ -270,7 +268,20 @@ def exit_rates(
     ahead = Window.partitionBy(key, "_bucket").orderBy("ts_us").rangeBetween(Window.currentRow, Window.unboundedFollowing)
     gap = F.min("_exit_us").over(ahead) - F.col("ts_us")
     flagged = spread.withColumn("_followed", F.coalesce(gap <= F.lit(horizon_us), F.lit(False)).cast("int"))
-    pairs = flagged.where(F.col("_exit_us").isNull()).groupBy("seq", "LogName_EN", "Code").agg(F.max("_followed").alias("_followed"))
+    return flagged.where(F.col("_exit_us").isNull()).drop("_exit_us", "_bucket")
+
+
+def exit_rates(
+    events: DataFrame, outcome: EventKind = EXIT, within_s: float = 10, bucket_s: float = DEFAULT_BUCKET_SECONDS,
+    key: str = "actor_account_id",
+) -> DataFrame:
+    """Per event name and code: how many events an exit of the same account follows within ``within_s`` seconds.
+
+    Events are counted by distinct seq. ``lift`` compares the rate with that
+    of all events that are no exits; it is NULL when no exit follows any.
+    """
+    flagged = with_followed(events, outcome, within_s, bucket_s, key)
+    pairs = flagged.groupBy("seq", "LogName_EN", "Code").agg(F.max("_followed").alias("_followed"))
     # The pairs of one seq number no more than the names and codes there are.
     one = F.struct("LogName_EN", "Code", "_followed", F.lit(False).alias("_all"))
     per_seq = pairs.groupBy("seq").agg(F.collect_list(one).alias("_pairs"), F.max("_followed").alias("_followed"))

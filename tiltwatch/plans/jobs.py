@@ -26,6 +26,7 @@ from tiltwatch.operators import (
     follow,
     lockstep,
     models,
+    paths,
     quality,
     reach,
     series,
@@ -389,6 +390,11 @@ def exit_rate_by_event(spark: SparkSession, tables_dir: str, within_s: float = 1
     return follow.exit_rates(decoded_events(spark, tables_dir), within_s=within_s)
 
 
+def frequent_session_paths(spark: SparkSession, tables_dir: str, within_s: float = 10) -> DataFrame:
+    """Sequences of events within a minute after which players often quit, with how often they do."""
+    return paths.frequent_paths(decoded_events(spark, tables_dir), lambda rows, name: _stored(rows, f"session_paths/{name}"), within_s=within_s)
+
+
 # ---------------------------------------------------------------- sessions
 
 
