@@ -3,7 +3,8 @@
 One weight per feature serves all grades: the weighted sum of a text's features is
 compared with ordered thresholds, and the chance of a grade of at most g is the
 logistic function of threshold g minus that sum. Features are the distinct words of
-a text and their beginnings, hashed.
+a text and their beginnings, hashed. Only telling ones have a weight: those clearly more common in toxic texts. A single
+telling word counts as much in a long text as in a short one.
 """
 
 from __future__ import annotations
@@ -24,16 +25,18 @@ FEATURE_BITS = 18
 BEGINNINGS = (4, 5, 6, 7)
 #: Labelled texts per class, toxic and clean, that the model learns from.
 SAMPLE_TEXTS = 2000
-STEPS, RATE, SHRINK, MOMENTUM = 100, 0.05, 0.02, 0.9
-#: Features of fewer learned texts have no weight.
-LEAST_TEXTS = 5
+STEPS, SHRINK = 200, 1.0
+#: A telling feature is in so many toxic texts at least, and so many times as common in these as in clean ones.
+LEAST_TEXTS, LEAST_RATIO = 3, 4
+#: Parts of the sample that are left out of learning in turn, to choose the cut on texts that a model has not seen.
+FOLDS = 4
 
 
-def text_features(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct features of each text in a slice: text, feature, and its value; values of a text have a square sum of 1."""
+def text_features(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct features of each text in a slice: text and feature."""
     words, firsts, starts = word_hashes(data, bounds, codes)
     if len(words) == 0:
-        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+        return np.empty(0, np.int64), np.empty(0, np.int64)
     values = codes[data]
     lengths = np.add.reduceat((values != 0).astype(np.int64), starts)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers(BASE, len(data)))])
@@ -47,8 +50,7 @@ def text_features(data: np.ndarray, bounds: np.ndarray, codes: np.ndarray) -> tu
     features = (np.concatenate(hashes) >> np.uint64(64 - FEATURE_BITS)).astype(np.int64)
     packed = np.sort(np.concatenate(owners) << FEATURE_BITS | features)
     packed = packed[np.diff(packed, prepend=-1) != 0]
-    owner = packed >> FEATURE_BITS
-    return owner, packed & ((1 << FEATURE_BITS) - 1), 1 / np.sqrt(np.bincount(owner))[owner]
+    return packed >> FEATURE_BITS, packed & ((1 << FEATURE_BITS) - 1)
 
 
 def _logistic(x: np.ndarray) -> np.ndarray:
@@ -61,26 +63,31 @@ def grade_chances(sums: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     return np.diff(below, axis=1, prepend=0, append=1)
 
 
-def fit(owner, feature, value, grades: np.ndarray, weight: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
-    """Feature weights and ordered thresholds of highest likelihood; ``weight`` counts each text so many times."""
-    top = int(grades.max())
+def telling_features(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray, least: int, ratio: float) -> np.ndarray:
+    """Which features are in ``least`` toxic texts or more, and over ``ratio`` times as common in these as in clean texts."""
+    inside, outside = (np.bincount(feature[toxic[owner] == side], minlength=1 << FEATURE_BITS) for side in (1, 0))
+    return (inside >= least) & (inside / max(1, toxic.sum()) > ratio * (outside + 1) / max(1, (toxic == 0).sum()))
+
+
+def fit(owner: np.ndarray, feature: np.ndarray, grades: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature weights and ordered thresholds of highest likelihood; ``weight`` counts each text so many times.
+
+    Each step divides a weight's slope by a bound of its curvature that holds whatever features occur together.
+    """
+    size, top = 1 << FEATURE_BITS, int(grades.max())
     share = np.cumsum(np.bincount(grades, weight, top + 1))[:-1] / weight.sum()
-    thresholds = np.log(share / (1 - share))
-    common = np.bincount(feature, minlength=1 << FEATURE_BITS)[feature] >= LEAST_TEXTS
-    owner, feature, value = owner[common], feature[common], value[common]
-    weights, pace, threshold_pace = np.zeros(1 << FEATURE_BITS), np.zeros(1 << FEATURE_BITS), np.zeros(top)
-    for _ in range(steps):
-        sums = np.bincount(owner, weights[feature] * value, len(grades))
+    thresholds, weights = np.log(share / (1 - share)), np.zeros(size)
+    curvature = 0.5 * np.bincount(feature, (weight * np.bincount(owner, minlength=len(grades)))[owner], size) + SHRINK
+    for _ in range(STEPS):
+        sums = np.bincount(owner, weights[feature], len(grades))
         edges = np.concatenate([[-np.inf], thresholds, [np.inf]])
         upper, lower = _logistic(edges[grades + 1] - sums), _logistic(edges[grades] - sums)
         error = (1 - upper - lower) * weight  # how the loss grows with the sum
-        pace = MOMENTUM * pace - RATE * (np.bincount(feature, error[owner] * value, 1 << FEATURE_BITS) + SHRINK * weights)
-        weights += pace
+        weights -= (np.bincount(feature, error[owner], size) + SHRINK * weights) / curvature
         width = np.maximum(upper - lower, 1e-9)
         steep = np.bincount(grades, lower * (1 - lower) / width * weight, top + 1)[1:]
         steep -= np.bincount(grades, upper * (1 - upper) / width * weight, top + 1)[:-1]
-        threshold_pace = MOMENTUM * threshold_pace - 0.01 * RATE * steep
-        thresholds = np.maximum.accumulate(thresholds + threshold_pace)
+        thresholds = np.maximum.accumulate(thresholds - steep / weight.sum())
     return weights, thresholds
 
 
@@ -91,40 +98,47 @@ def best_cut(severity: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> flo
     quality = 2 * caught / (total + (toxic * weight).sum())
     best = int(quality.argmax())
     after = severity[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float((severity[order[best]] + after) / 2)
+    # Low severities grow exponentially with the weighted sum, so the middle between two sums is that of their logs.
+    return float(np.sqrt(severity[order[best]] * max(after, 1e-6)))
 
 
 def severity_grades(owner: np.ndarray, feature: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Grades from yes-or-no labels: 0 clean, 1 toxic, 2 toxic with a larger share of telling features than most.
-
-    A feature tells if it is eight times as common in toxic texts as in clean ones.
-    """
-    size = 1 << FEATURE_BITS
-    inside, outside = (np.bincount(feature[toxic[owner] == side], minlength=size) for side in (1, 0))
-    telling = (inside >= 5) & (inside / max(1, toxic.sum()) > 8 * (outside + 1) / max(1, (toxic == 0).sum()))
+    """Grades from yes-or-no labels: 0 clean, 1 toxic, 2 toxic with a larger share of very telling features than most."""
+    telling = telling_features(owner, feature, toxic, 5, 8)
     share = np.bincount(owner, telling[feature], len(toxic)) / np.maximum(1, np.bincount(owner, minlength=len(toxic)))
     severe = share > np.median(share[toxic == 1]) if toxic.any() else np.zeros(len(toxic), bool)
     return toxic * (1 + severe)
 
 
+def severities(owner: np.ndarray, feature: np.ndarray, count: int, weights: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Expected and likeliest grade of ``count`` texts."""
+    chances = grade_chances(np.bincount(owner, weights[feature], count), thresholds)
+    return chances @ np.arange(chances.shape[1]), chances.argmax(axis=1)
+
+
 def learn(texts: list[str], toxic: np.ndarray, counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, float]:
     """Weights, thresholds and cut from sampled texts; ``counts`` tells how many texts there are of each class."""
     parts, codes = [], word_codes(SEPARATORS)
     for first, data, bounds in utf8_slices(pa.array(texts, pa.string())):
-        owner, feature, value = text_features(data, bounds, codes)
-        parts.append((owner + first, feature.astype(np.int32), value.astype(np.float32)))
-    owner, feature, value = map(np.concatenate, zip(*parts))
+        owner, feature = text_features(data, bounds, codes)
+        parts.append((owner + first, feature.astype(np.int32)))
+    owner, feature = map(np.concatenate, zip(*parts))
     drawn = np.bincount(toxic, minlength=2)
     weight = np.array([counts[0] / max(1, drawn[0]), counts[1] / max(1, drawn[1])])
     weight = (weight / weight.min())[toxic]
     grades = severity_grades(owner, feature, toxic)
-    kept = np.arange(len(toxic)) % 4 == 3
-    place = np.cumsum(~kept) - 1
-    mine = ~kept[owner]
-    weights, thresholds = fit(place[owner[mine]], feature[mine], value[mine], grades[~kept], weight[~kept])
-    chances = grade_chances(np.bincount(owner, weights[feature] * value, len(toxic)), thresholds)
-    severity = chances @ np.arange(chances.shape[1])
-    return weights, thresholds, best_cut(severity[kept], toxic[kept], weight[kept]) if kept.any() else 0.5
+
+    def model(chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        place, mine = np.cumsum(chosen) - 1, chosen[owner]
+        owners, features = place[owner[mine]], feature[mine]
+        telling = telling_features(owners, features, toxic[chosen], LEAST_TEXTS, LEAST_RATIO)[features]
+        return fit(owners[telling], features[telling], grades[chosen], weight[chosen])
+
+    fold, unseen = np.arange(len(toxic)) % FOLDS, np.zeros(len(toxic))
+    for part in range(FOLDS):
+        if len(set(toxic[fold != part])) == 2:
+            unseen[fold == part] = severities(owner, feature, len(toxic), *model(fold != part))[0][fold == part]
+    return *model(fold >= 0), best_cut(unseen, toxic, weight)
 
 
 def _score(weights: np.ndarray, thresholds: np.ndarray):
@@ -134,17 +148,11 @@ def _score(weights: np.ndarray, thresholds: np.ndarray):
         for batch in batches:
             for first, data, bounds in utf8_slices(batch.column(1)):
                 count = len(bounds) - 1
-                owner, feature, value = text_features(data, bounds, codes)
-                chances = grade_chances(np.bincount(owner, weights[feature] * value, count), thresholds)
-                chances[np.bincount(owner, minlength=count) == 0] = np.eye(1, chances.shape[1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(first, count),
-                        pa.array(chances @ np.arange(chances.shape[1])),
-                        pa.array(chances.argmax(axis=1).astype(np.int32)),
-                    ],
-                    names=["id", "severity", "grade"],
-                )
+                owner, feature = text_features(data, bounds, codes)
+                severity, grade = severities(owner, feature, count, weights, thresholds)
+                severity[np.bincount(owner, minlength=count) == 0] = 0
+                columns = [batch.column(0).slice(first, count), pa.array(severity), pa.array(grade.astype(np.int32))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "severity", "grade"])
 
     return run
 
@@ -155,7 +163,7 @@ def score_toxicity(
     """Grade the toxicity of every text of ``docs`` after learning from those that ``labels`` names (1 toxic, 0 clean).
 
     Returns a row per input row: ``id_col``, severity (expected grade, 0 to 2),
-    grade (the likeliest) and toxic (the severity reaches the cut that served best on a quarter of the sample, kept from learning).
+    grade (the likeliest) and toxic (the severity reaches the cut that served best on sampled texts kept from learning).
 
     Texts that are null or have no words are of severity 0, and so are all if the labelled texts do not show both
     classes. Rows with a null label are not learned from. Learning uses a sample of about SAMPLE_TEXTS texts per class.
