@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from tiltwatch.llm import quality
 from tiltwatch.llm.quality import score_quality
 from tiltwatch.llm.toxicity import grade_chances, score_toxicity
 
@@ -54,9 +55,19 @@ def test_quality_of_held_out_texts(spark):
     odd = [(2000, None, 1, 1, None), (2001, "", 0, 1, None), (None, "a b", 0, 1, None), (5, rows[5][1], 0, 1, "press")]
     docs = spark.createDataFrame(rows + odd, KINDS).drop("quality")
     labels = spark.createDataFrame([(i, q) for i, _, _, q, _ in rows[:400]] + [(7, None), (None, 1)], "doc_id bigint, quality int")
-    found = score_quality(docs, labels, metadata=("source", "toxic")).collect()
+    found = score_quality(spark, docs, labels, metadata=("source", "toxic")).collect()
     assert len(found) == len(rows) + len(odd) and all(0 <= r.quality <= 1 for r in found)
     good = {i: bool(q) for i, _, _, q, _ in rows if i >= 400}
     assert np.mean([good[r.doc_id] == r.kept for r in found if r.doc_id in good]) > 0.97
-    assert all(r.kept for r in score_quality(docs, labels.where("quality = 1"), metadata=("source",)).collect())
-    assert score_quality(docs.limit(0), labels, metadata=("source",)).collect() == []
+    assert all(r.kept for r in score_quality(spark, docs, labels.where("quality = 1"), metadata=("source",)).collect())
+    assert score_quality(spark, docs.limit(0), labels, metadata=("source",)).collect() == []
+
+
+def test_a_rare_class_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(quality, "SAMPLE_TEXTS", 60)
+    rows = made_up_docs(3, 1500)
+    docs = spark.createDataFrame(rows, KINDS).drop("quality")
+    poor = [i for i, _, _, q, _ in rows[:1000] if not q][:15]
+    labels = spark.createDataFrame([(i, 1) for i, _, _, q, _ in rows[:1000] if q] + [(i, 0) for i in poor], "doc_id bigint, quality int")
+    kept = {r.doc_id: r.kept for r in score_quality(spark, docs, labels, metadata=("source",)).collect()}
+    assert np.mean([bool(q) == kept[i] for i, _, _, q, _ in rows[1000:]]) > 0.95

@@ -130,7 +130,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: its quality by text and by page metadata, both together, and whether to keep it."""
     docs, labels = (_table(spark, tables_dir, name) for name in ("documents", "labels"))
-    return quality.score_quality(docs, labels.where(~held_out())).withColumn("held_out", held_out())
+    return quality.score_quality(spark, docs, labels.where(~held_out())).withColumn("held_out", held_out())
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,31 +1,34 @@
 """Document quality by co-training a text classifier and a metadata classifier.
 
 One classifier sees only the text, the other only the page's metadata. Over
-several rounds each labels the unlabelled documents that it is surest of for the
-other to learn from. Both views are then calibrated on labelled documents kept
+several rounds each labels the unlabelled documents that it is that it is surest of for the
+other to learn from. are then calibrated on labelled documents kept
 from learning, and their combination scores all documents.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tiltwatch.functions.shipping import ship_with_tasks
+from tiltwatch.llm.staging import Staging
 from tiltwatch.llm.text import utf8_slices, word_codes, word_hashes
 
 SPACES = b" \t\n\x0b\x0c\r"
 METADATA_CELLS = 512
-#: Labelled and unlabelled documents that are learned from, at most about so many each.
-SAMPLE_TEXTS = 4000
+#: Labelled documents of each class, good and poor, that are learned from, at most about so many.
+SAMPLE_TEXTS = 2000
 ROUNDS = 5
-#: Share of the unlabelled sample that each view labels for the other in a round.
-TAUGHT = 0.05
+#: Share of all unlabelled documents that a view counts as sure in a round.
+SURE = 0.05
+#: How many of these it labels for the other view.
+TAUGHT = 200
 #: Share of good documents that the cut for keeping may cost, at most.
 GOOD_LOST = 0.005
 
@@ -70,60 +73,78 @@ def _chance(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def logistic_fit(rows: np.ndarray, labels: np.ndarray, shrink: float = 1.0, steps: int = 12) -> np.ndarray:
-    """Weights of a logistic regression, by Newton's method."""
+def logistic_fit(rows: np.ndarray, labels: np.ndarray, counted: np.ndarray, shrink: float = 1.0, steps: int = 12) -> np.ndarray:
+    """Weights of a logistic regression, by Newton's method; ``counted`` counts each row so many times."""
     weights = np.zeros(rows.shape[1])
     for _ in range(steps):
         chance = _chance(rows @ weights)
-        slope = rows.T @ (chance - labels) + shrink * weights
-        bend = (rows * (chance * (1 - chance))[:, None]).T @ rows + shrink * np.eye(len(weights))
+        slope = rows.T @ ((chance - labels) * counted) + shrink * weights
+        bend = (rows * (chance * (1 - chance) * counted)[:, None]).T @ rows + shrink * np.eye(len(weights))
         weights -= np.linalg.solve(bend, slope)
     return weights
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, float]:
-    """Weights per view, weights of their combination, and the cut for keeping. Unlabelled rows have label -1."""
-    known = np.flatnonzero(labels >= 0)
-    spare = known[3::4]
-    taught = [labels.copy() for _ in views]
-    for given in taught:
-        given[spare] = -1
-    quota = max(1, int(TAUGHT * (labels < 0).sum()))
+Rows = tuple[list[np.ndarray], np.ndarray]
+
+
+def _both_views(rows: list) -> Rows:
+    """Both views of collected documents, and their labels."""
+    texts = np.stack([np.frombuffer(r.measures, np.float32) for r in rows]).astype(float)
+    return [texts, metadata_view(np.array([r.cells for r in rows], np.int64))], np.array([r.label for r in rows], np.int64)
+
+
+def co_train(known: Rows, counts: dict[int, int], surest: Callable[[list[np.ndarray], int], list[Rows | None]]) -> tuple[list[np.ndarray], np.ndarray, float]:
+    """Weights per view, weights of their combination, and the cut for keeping.
+
+    ``counts`` has the number of labelled documents of each class, of which ``known`` holds a sample. ``surest`` takes the weights
+    and the round, and returns documents that each view is sure of, labelled by it.
+    """
+    views, labels = known
+    counted = np.array([counts[label] / max(1, (labels == label).sum()) for label in (0, 1)])
+    counted = (counted / counted.min())[labels]
+    spare = np.arange(len(labels)) % 4 == 3
+    taught = [([view[~spare]], [labels[~spare]], [counted[~spare]]) for view in views]
     for turn in range(ROUNDS + 1):
-        weights = [logistic_fit(v[t >= 0], t[t >= 0]) for v, t in zip(views, taught)]
+        weights = [logistic_fit(*map(np.concatenate, parts)) for parts in taught]
         if turn == ROUNDS:
             break
-        for mine, other in ((0, 1), (1, 0)):
-            free = np.flatnonzero((labels < 0) & (taught[other] < 0))
-            chance = _chance(views[mine][free] @ weights[mine])
-            sure = free[np.argsort(-np.abs(chance - 0.5), kind="stable")[:quota]]
-            taught[other][sure] = views[mine][sure] @ weights[mine] > 0
+        for teacher, sure in enumerate(surest(weights, turn)):
+            if sure is not None:
+                other = 1 - teacher
+                for part, new in zip(taught[other], (sure[0][other], sure[1], np.ones(len(sure[1])))):
+                    part.append(new)
     sums = np.stack([v @ w for v, w in zip(views, weights)] + [np.ones(len(labels))], axis=1)
-    together = logistic_fit(sums[spare], labels[spare], shrink=0.1)
+    together = logistic_fit(sums[spare], labels[spare], counted[spare], shrink=0.1)
     good = _chance(sums[spare][labels[spare] == 1] @ together)
     return weights, together, min(0.5, float(np.quantile(good, GOOD_LOST))) if len(good) else 0.5
 
 
-def _score(weights: list[np.ndarray], together: np.ndarray):
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     codes = word_codes(SPACES)
+    for batch in batches:
+        for first, data, bounds in utf8_slices(batch.column("body")):
+            count = len(bounds) - 1
+            measures = [row.tobytes() for row in text_view(data, bounds, codes).astype(np.float32)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").slice(first, count), batch.column("cells").slice(first, count), pa.array(measures, pa.binary())],
+                names=["id", "cells", "measures"],
+            )
 
+
+def _sums(weights: list[np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in utf8_slices(batch.column(1)):
-                count = len(bounds) - 1
-                cells = np.array(batch.column(2).slice(first, count).to_pylist(), np.int64)
-                by_text = text_view(data, bounds, codes) @ weights[0]
-                by_page = weights[1][cells].sum(axis=1) + weights[1][-1]
-                chance = _chance(together[0] * by_text + together[1] * by_page + together[2])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, count), *map(pa.array, (_chance(by_text), _chance(by_page), chance))],
-                    names=["id", "text_score", "page_score", "quality"],
-                )
+            if batch.num_rows:
+                measures = np.frombuffer(b"".join(batch.column("measures").to_pylist()), np.float32).reshape(batch.num_rows, -1)
+                cells = batch.column("cells").flatten().to_numpy().reshape(batch.num_rows, -1)
+                sums = measures @ weights[0], weights[1][cells].sum(axis=1) + weights[1][-1]
+                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, sums)], names=[*batch.schema.names, "by_text", "by_page"])
 
     return run
 
 
 def score_quality(
+    spark: SparkSession,
     docs: DataFrame,
     labels: DataFrame,
     id_col: str = "doc_id",
@@ -139,7 +160,9 @@ def score_quality(
 
     Null texts read as empty, and a null in the metadata is a value of its own. Without
     labels of both classes all scores are a half and all documents are kept. Rows that repeat an id share
-    its label. Learning uses samples of about SAMPLE_TEXTS labelled and as many unlabelled documents.
+    its label. Learning uses about SAMPLE_TEXTS labelled documents of each class, however rare it is. Each round
+    looks through all unlabelled documents for those that a view is sure of. Texts are read once; what is stored
+    of each is about a hundred bytes, whatever its length.
     """
     numeric = {f.name for f in docs.schema if isinstance(f.dataType, NumericType)}
 
@@ -151,30 +174,45 @@ def score_quality(
     rows = docs.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("body"), F.array(*map(cell, metadata)).alias("cells")
     )
-    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).alias("label"))
+    known = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.min(label_col).cast("int").alias("label"))
     counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
-    half = F.lit(0.5)
+    neither = {name: F.lit(0.5) for name in ("text_score", "page_score", "quality")} | {"kept": F.lit(True)}
     if len(counts) < 2:
-        scores = {name: half for name in ("text_score", "page_score", "quality")}
-        return rows.select("id").withColumns(scores | {"kept": F.lit(True)}).withColumnRenamed("id", id_col)
+        return rows.select("id").withColumns(neither).withColumnRenamed("id", id_col)
 
-    total = sum(counts.values())
+    kind = docs.schema[id_col].dataType.simpleString()
+    measured = Staging(spark, "quality").write(rows.mapInArrow(_measure, f"id {kind}, cells array<bigint>, measures binary"), "measures")
     draw = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1 << 20)) / (1 << 20)
-    every = rows.count()
-    drawn = known.where(draw < SAMPLE_TEXTS / total)
-    some = rows.where(draw < max(SAMPLE_TEXTS / total, SAMPLE_TEXTS / max(1, every))).join(drawn, "id", "left")
-    some = some.where((draw < SAMPLE_TEXTS / max(1, every)) | F.col("label").isNotNull())
-    sample = some.orderBy(F.xxhash64("id"), "id").select("body", "cells", F.coalesce("label", F.lit(-1)).alias("label")).collect()
-    codes = word_codes(SPACES)
-    texts = [text_view(data, bounds, codes) for _, data, bounds in utf8_slices(pa.array([r.body for r in sample], pa.string()))]
-    found = np.array([r.label for r in sample], np.int64)
-    if len(set(found[found >= 0])) < 2:
-        return score_quality(docs, labels.limit(0), id_col, text_col, label_col, metadata)
-    views = [np.concatenate(texts), metadata_view(np.array([r.cells for r in sample], np.int64))]
-    weights, together, cut = co_train(views, found)
-    kinds = f"id {docs.schema[id_col].dataType.simpleString()}, text_score double, page_score double, quality double"
-    scored = rows.mapInArrow(_score(weights, together), kinds)
-    return scored.withColumn("kept", F.col("quality") >= cut).withColumnRenamed("id", id_col)
+    drawn = known.where(draw < F.when(F.col("label") == 1, SAMPLE_TEXTS / counts[1]).otherwise(SAMPLE_TEXTS / counts[0]))
+    # The counts bound the drawn labels to about SAMPLE_TEXTS a class.
+    sample = measured.join(F.broadcast(drawn), "id").orderBy(F.xxhash64("id"), "id").collect()
+    if len({r.label for r in sample}) < 2:
+        return rows.select("id").withColumns(neither).withColumnRenamed("id", id_col)
+
+    scored_kinds = f"id {kind}, cells array<bigint>, measures binary, by_text double, by_page double"
+    unlabelled = measured.join(known, "id", "left_anti")
+
+    def surest(weights: list[np.ndarray], turn: int) -> list[Rows | None]:
+        scored = unlabelled.mapInArrow(_sums(weights), scored_kinds)
+        sides = ("by_text", "by_page")
+        limits = scored.agg(*[F.percentile_approx(F.abs(side), 1 - SURE, 1000).alias(side) for side in sides]).first()
+        found = []
+        for side in sides:
+            sure = scored.where(F.abs(side) >= limits[side]) if limits[side] is not None else scored.limit(0)
+            chosen = sure.orderBy(F.xxhash64("id", F.lit(turn)), "id").limit(TAUGHT)
+            taken = chosen.select("cells", "measures", (F.col(side) > 0).cast("int").alias("label")).collect()
+            found.append(_both_views(taken) if taken else None)
+        return found
+
+    weights, together, cut = co_train(_both_views(sample), counts, surest)
+
+    def chance(total: Column) -> Column:
+        return 0.5 * (1 + F.tanh(0.5 * total))
+
+    scored = measured.mapInArrow(_sums(weights), scored_kinds)
+    both = F.lit(float(together[0])) * F.col("by_text") + F.lit(float(together[1])) * F.col("by_page") + float(together[2])
+    scores = scored.select("id", chance(F.col("by_text")).alias("text_score"), chance(F.col("by_page")).alias("page_score"), chance(both).alias("quality"))
+    return scores.withColumn("kept", F.col("quality") >= cut).withColumnRenamed("id", id_col)
 
 
 ship_with_tasks(__name__)
