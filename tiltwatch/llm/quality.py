@@ -29,6 +29,8 @@ ROUNDS = 5
 SURE = 0.05
 #: How many of these it labels for the other view.
 TAUGHT = 200
+#: A view teaches a class only if it was right so often about labelled documents kept from learning.
+RELIABLE = 0.9
 #: Share of good documents that the cut for keeping may cost, at most.
 GOOD_LOST = 0.005
 
@@ -93,26 +95,40 @@ def _both_views(rows: list) -> Rows:
     return [texts, metadata_view(np.array([r.cells for r in rows], np.int64))], np.array([r.label for r in rows], np.int64)
 
 
+def _share_right(sums: np.ndarray, labels: np.ndarray, counted: np.ndarray, limit: float, label: int) -> float:
+    """Of labelled documents that a view surely takes for ``label``, the share that it is right about."""
+    said = (np.abs(sums) >= limit) & ((sums > 0) == label)
+    return float(counted[said & (labels == label)].sum() / max(1e-9, counted[said].sum()))
+
+
 def co_train(known: Rows, counts: dict[int, int], surest: Callable[[list[np.ndarray], int], list[Rows | None]]) -> tuple[list[np.ndarray], np.ndarray, float]:
     """Weights per view, weights of their combination, and the cut for keeping.
 
     ``counts`` has the number of labelled documents of each class, of which ``known`` holds a sample. ``surest`` takes the weights
     and the round, and returns documents that each view is sure of, labelled by it.
+
+    Both classes weigh the same while the views learn. So a view is sure where it has evidence, not where
+    one class is simply common. The combination then learns how common they are.
     """
     views, labels = known
-    counted = np.array([counts[label] / max(1, (labels == label).sum()) for label in (0, 1)])
+    drawn = np.array([max(1, (labels == label).sum()) for label in (0, 1)])
+    even = (len(labels) / 2 / drawn)[labels]
+    counted = np.array([counts[0], counts[1]]) / drawn
     counted = (counted / counted.min())[labels]
     spare = np.arange(len(labels)) % 4 == 3
-    taught = [([view[~spare]], [labels[~spare]], [counted[~spare]]) for view in views]
+    taught = [([view[~spare]], [labels[~spare]], [even[~spare]]) for view in views]
     for turn in range(ROUNDS + 1):
         weights = [logistic_fit(*map(np.concatenate, parts)) for parts in taught]
         if turn == ROUNDS:
             break
         for teacher, sure in enumerate(surest(weights, turn)):
             if sure is not None:
-                other = 1 - teacher
+                limit = np.abs(sure[0][teacher] @ weights[teacher]).min()
+                held = views[teacher][spare] @ weights[teacher]
+                right = [_share_right(held, labels[spare], even[spare], limit, label) for label in (0, 1)]
+                reliable, other = np.array(right)[sure[1]] >= RELIABLE, 1 - teacher
                 for part, new in zip(taught[other], (sure[0][other], sure[1], np.ones(len(sure[1])))):
-                    part.append(new)
+                    part.append(new[reliable])
     sums = np.stack([v @ w for v, w in zip(views, weights)] + [np.ones(len(labels))], axis=1)
     together = logistic_fit(sums[spare], labels[spare], counted[spare], shrink=0.1)
     good = _chance(sums[spare][labels[spare] == 1] @ together)
