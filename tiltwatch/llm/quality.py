@@ -197,16 +197,17 @@ def score_quality(
         return rows.select("id").withColumns(neither).withColumnRenamed("id", id_col)
 
     kind = docs.schema[id_col].dataType.simpleString()
-    measured = Staging(spark, "quality").write(rows.mapInArrow(_measure, f"id {kind}, cells array<bigint>, measures binary"), "measures")
+    measures = rows.mapInArrow(_measure, f"id {kind}, cells array<bigint>, measures binary")
+    # Labels are joined once, to the short rows that are stored, since every round reads all of these.
+    measured = Staging(spark, "quality").write(measures.join(known, "id", "left"), "measures")
     draw = F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1 << 20)) / (1 << 20)
-    drawn = known.where(draw < F.when(F.col("label") == 1, SAMPLE_TEXTS / counts[1]).otherwise(SAMPLE_TEXTS / counts[0]))
-    # The counts bound the drawn labels to about SAMPLE_TEXTS a class.
-    sample = measured.join(F.broadcast(drawn), "id").orderBy(F.xxhash64("id"), "id").collect()
+    drawn = measured.where(draw < F.when(F.col("label") == 1, SAMPLE_TEXTS / counts[1]).when(F.col("label") == 0, SAMPLE_TEXTS / counts[0]))
+    sample = drawn.orderBy(F.xxhash64("id"), "id").collect()
     if len({r.label for r in sample}) < 2:
         return rows.select("id").withColumns(neither).withColumnRenamed("id", id_col)
 
     scored_kinds = f"id {kind}, cells array<bigint>, measures binary, by_text double, by_page double"
-    unlabelled = measured.join(known, "id", "left_anti")
+    unlabelled = measured.where("label is null").drop("label")
 
     def surest(weights: list[np.ndarray], turn: int) -> list[Rows | None]:
         scored = unlabelled.mapInArrow(_sums(weights), scored_kinds)
@@ -225,7 +226,7 @@ def score_quality(
     def chance(total: Column) -> Column:
         return 0.5 * (1 + F.tanh(0.5 * total))
 
-    scored = measured.mapInArrow(_sums(weights), scored_kinds)
+    scored = measured.drop("label").mapInArrow(_sums(weights), scored_kinds)
     both = F.lit(float(together[0])) * F.col("by_text") + F.lit(float(together[1])) * F.col("by_page") + float(together[2])
     scores = scored.select("id", chance(F.col("by_text")).alias("text_score"), chance(F.col("by_page")).alias("page_score"), chance(both).alias("quality"))
     return scores.withColumn("kept", F.col("quality") >= cut).withColumnRenamed("id", id_col)
