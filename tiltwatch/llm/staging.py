@@ -6,9 +6,12 @@ that all machines share, so a lost executor costs a re-read and no recompute.
 
 from __future__ import annotations
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +31,26 @@ def shared_folder(spark: SparkSession) -> str:
     return _own_folder()
 
 
+#: Jobs begun inside the innermost ``temporary_tables`` block.
+_begun: ContextVar[list[Staging] | None] = ContextVar("begun", default=None)
+
+
+@contextlib.contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete, when the block ends, whatever jobs begun inside it have stored.
+
+    For operators whose result reads their staged tables: store the result inside the block.
+    """
+    jobs: list[Staging] = []
+    outer = _begun.set(jobs)
+    try:
+        yield
+    finally:
+        _begun.reset(outer)
+        for job in jobs:
+            job.delete(job.root)
+
+
 class Staging:
     """Intermediate tables of one run of a job, in a folder of their own."""
 
@@ -35,6 +58,8 @@ class Staging:
         self.spark = spark
         self.root = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
         self.count = 0
+        if (jobs := _begun.get()) is not None:
+            jobs.append(self)
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         """Store ``df`` and return the stored table."""
@@ -47,7 +72,9 @@ class Staging:
 
     def discard(self, *tables: DataFrame) -> None:
         """Delete tables that ``write`` returned and that nothing reads any more."""
-        jvm = self.spark._jvm
         for table in tables:
-            path = jvm.org.apache.hadoop.fs.Path(table.staged_at)
-            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self.delete(table.staged_at)
+
+    def delete(self, folder: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
