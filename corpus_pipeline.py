@@ -7,12 +7,14 @@ before it kept; its result is written and read again before the next begins.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiltwatch.llm import decontaminate, language_id, near_dedup, packing, suffix_dedup
-from tiltwatch.llm.staging import Staging
+from tiltwatch.llm.staging import Staging, temporary_tables
 
 #: Documents whose likeliest language has a lower mean probability are in no known language.
 LEAST_LANGUAGE_SCORE = 0.3
@@ -78,12 +80,55 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder of tables."""
+def results(
+    spark: SparkSession, tables_dir: str, stages: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]]
+) -> Iterator[tuple[str, DataFrame, DataFrame]]:
+    """Apply ``stages`` in a row; for each, its name, the documents that it was given and its stored result.
+
+    A stage's result is deleted once the next stage's has been looked at, so only the last one stays.
+    """
     stage, docs, before = Staging(spark, "corpus"), spark.read.parquet(f"{tables_dir}/documents.parquet"), None
-    for name, step in STAGES:
-        after = stage.write(step(spark, docs, tables_dir), name.replace(" ", "-"))
+    for name, step in stages:
+        with temporary_tables():
+            after = stage.write(step(spark, docs, tables_dir), name.replace(" ", "-"))
+        yield name, docs, after
         if before is not None:
             stage.discard(before)
         docs = before = after
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Apply all stages to the documents of a folder of tables."""
+    for _, _, docs in results(spark, tables_dir, STAGES):
+        pass
     return docs
+
+
+def wholly_packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents all of whose tokens are in packed sequences."""
+    rows = with_keys(spark, docs)
+    pieces = packed(spark, rows.select(F.col("key").alias("doc_id"), "row.text"), tables_dir)
+    whole = pieces.groupBy(F.col("doc_id").alias("key")).agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).where("n = all")
+    return rows.join(whole, "key", "left_semi").select("row.*")
+
+
+def report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each stage kept and dropped: documents and characters per language and source.
+
+    Runs the pipeline and returns step (from 1), stage, lang, source, docs_in, docs_kept, docs_dropped, chars_in,
+    chars_kept and chars_dropped. A null language or source is a group of its own, and a null text has no characters.
+    Packing counts a document as kept if all its tokens are in sequences.
+    """
+    stage, counts = Staging(spark, "corpus-report"), []
+    length = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
+    none = F.lit(0).cast("bigint")
+    for name, given, kept in results(spark, tables_dir, [*STAGES[:-1], (STAGES[-1][0], wholly_packed)]):
+        entered = given.select("lang", "source", F.lit(1).alias("docs_in"), none.alias("docs_kept"), length.alias("chars_in"), none.alias("chars_kept"))
+        stayed = kept.select("lang", "source", none, F.lit(1), none, length)
+        sums = entered.union(stayed).groupBy("lang", "source").agg(*(F.sum(c).alias(c) for c in entered.columns[2:]))
+        step = F.lit(len(counts) + 1).alias("step"), F.lit(name).alias("stage")
+        counts.append(stage.write(sums.select(*step, "*"), name.replace(" ", "-")))
+    stage.discard(kept)
+    dropped = [(F.col(f"{c}_in") - F.col(f"{c}_kept")).alias(f"{c}_dropped") for c in ("docs", "chars")]
+    docs, chars = (["docs_in", "docs_kept", dropped[0]], ["chars_in", "chars_kept", dropped[1]])
+    return reduce(DataFrame.union, counts).select("step", "stage", "lang", "source", *docs, *chars)
