@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from tiltwatch.llm.staging import shared_folder
 
 KINDS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string"
 
@@ -57,6 +59,28 @@ def test_rows_that_share_an_id_or_have_none_are_told_apart(spark, tmp_path):
     assert all(any(t[5:-5] in r.text for r in left) for t in texts[:4])  # letters beside the passage may be the same by chance
 
 
+def test_report_accounts_for_every_document(spark, tmp_path, tokenizer_file):
+    rng = random.Random(9)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    texts, item, passage = [prose(60) for _ in range(4)], prose(12), prose(40)
+    rows = [(0, texts[0], "xa", "s"), (1, texts[0], "xa", "s"), (2, f"{texts[1]} {item}", "xa", None), (3, "12 34", None, "s")]
+    rows += [(4, f"{texts[2]} {passage}", "xa", "s"), (5, f"{passage} {texts[3]}", "xa", "t"), (5, None, "xa", "t")]
+    folder = str(tmp_path)
+    spark.createDataFrame([(*r, 0, None) for r in rows], KINDS).write.parquet(f"{folder}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{folder}/benchmark.parquet")
+    before = set(os.listdir(shared_folder(spark)))
+    got = {(r.step, r.lang, r.source): r for r in corpus_pipeline.report(spark, folder).collect()}
+    assert {key: r.docs_dropped for key, r in got.items() if r.docs_dropped} == {
+        (1, None, "s"): 1, (1, "xa", "t"): 1, (2, "xa", "s"): 1, (4, "xa", None): 1,
+    }
+    assert got[2, "xa", "s"].chars_dropped == len(texts[0]) and got[1, "xa", "s"].chars_in == 3 * len(texts[0]) + len(passage) + 1
+    assert len(passage) <= got[3, "xa", "t"].chars_dropped <= len(passage) + 3
+    assert all(r.docs_in == r.docs_kept + r.docs_dropped and r.chars_in == r.chars_kept + r.chars_dropped for r in got.values())
+    assert {r.stage for r in got.values()} == {name for name, _ in corpus_pipeline.STAGES}
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(shared_folder(spark))) - before}
+    assert left == {"corpus", "corpus-report"}  # the stages' own tables are gone
+
+
 def test_no_rows(spark, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([], KINDS).write.parquet(f"{folder}/documents.parquet")
