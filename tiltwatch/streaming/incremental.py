@@ -18,6 +18,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tiltwatch.sources.versions import VersionedTable
+
+#: Parts of one size that a stream's table gathers before they are merged into one.
+FAN = 16
+
 BUCKETS = 64
 BUCKET_COL = "key_bucket"
 BATCH_COL = "batch_id"
@@ -127,3 +132,25 @@ def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in changes.columns if c not in keys and c != BATCH_COL]
     newest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
     return changes.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def add_batch(
+    table: VersionedTable, rows: DataFrame, batch_id: int, merge: Callable[[DataFrame], DataFrame], fan: int = FAN
+) -> None:
+    """Add a micro-batch's rows to a versioned table once, however often the batch runs.
+
+    ``merge`` makes fewer rows of the same meaning out of the rows of several
+    batches. Parts are merged ``fan`` at a time, then the merged ones again, so
+    a row is rewritten once per size and the number of parts that readers meet
+    grows with the logarithm of the number of batches. The names of parts tell their size
+    and last batch; one version brings in the batch and what was merged for it.
+    """
+    parts = table.parts()
+    if parts and int(parts[-1].split("-")[1]) >= batch_id:
+        return
+    parts.append(table.write_part(rows, label=f"0-{batch_id}-"))
+    size = 0
+    while len(parts) >= fan and all(part.startswith(f"{size}-") for part in parts[-fan:]):
+        size += 1
+        parts[-fan:] = [table.write_part(merge(table.read(parts[-fan:])), label=f"{size}-{batch_id}-")]
+    table.publish(parts)
