@@ -1,12 +1,14 @@
 """Exactly-once building blocks for ``foreachBatch`` sinks.
 
 A micro-batch may run again after a failure (same batch id). Every write
-here is therefore an overwrite of partitions owned by that batch, never a
-blind append and never a change to what other batches wrote.
+here is therefore an overwrite of partitions owned by that batch, or a part of
+a versioned table that counts once; never a blind append and never a change to
+what other batches wrote.
 
 Keyed results hold, per batch, the new rows of the keys it changed; readers
 take each key's newest batch. A batch so costs in proportion to the keys it
-changes, not to the table.
+changes, not to the table. Parts of several batches are merged now and then, so
+reads do not grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -56,27 +58,27 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int, partition_by:
     ).parquet(path)
 
 
-def write_changed_keys(
-    updates: DataFrame, table_path: str, batch_id: int, keys: Sequence[str], buckets: int = BUCKETS
-) -> None:
-    """Store all current rows of the keys a micro-batch changed, in partitions that belong to the batch.
+def keyed_table(spark: SparkSession, folder: str, schema: T.StructType) -> VersionedTable:
+    """A keyed result with these columns and ``batch_id``, split by ``key_bucket`` if that is among them."""
+    fields = [T.StructField(f.name, f.dataType) for f in schema.fields if f.name != BATCH_COL]
+    placed = (BUCKET_COL,) if BUCKET_COL in schema.names else ()
+    return VersionedTable(spark, folder, T.StructType([*fields, T.StructField(BATCH_COL, T.LongType())]), placed)
+
+
+def add_changed_keys(updates: DataFrame, folder: str, batch_id: int, keys: Sequence[str]) -> None:
+    """Add all current rows of the keys that a micro-batch changed to the keyed result in ``folder``.
 
-    What earlier batches stored is never touched, so a stop at any point loses
-    nothing: the batch runs again and replaces its own partitions.
-    ``current_rows`` picks each key's newest batch. ``keys`` place the rows in
-    hash buckets; bucketing by a leading key keeps all its rows in one bucket for pruned reads.
+    A stop at any point loses nothing: the batch runs again, and what it left unfinished is never read.
     """
-    write_batch_partition(
-        updates.withColumn(BUCKET_COL, key_bucket(keys, buckets)), table_path, batch_id, partition_by=[BUCKET_COL]
-    )
+    rows = updates.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long"))
+    table = keyed_table(updates.sparkSession, folder, updates.schema)
+    add_batch(table, rows, batch_id, lambda stored: newest_rows(stored, keys))
 
 
-def current_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Of rows written by ``write_changed_keys``, those of each key's newest batch."""
+def newest_rows(table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Of rows stored by ``add_changed_keys``, those of each key's newest batch."""
     newest = F.max(BATCH_COL).over(Window.partitionBy(*keys))
-    return table.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest")).drop(
-        "_newest", BATCH_COL, BUCKET_COL
-    )
+    return table.withColumn("_newest", newest).where(F.col(BATCH_COL) == F.col("_newest")).drop("_newest")
 
 
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -85,11 +87,9 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema) if stored is None else stored
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
+def read_current(spark: SparkSession, folder: str, keys: Sequence[str], like: DataFrame) -> DataFrame:
     """The current rows of a keyed result whose columns are those of ``like``."""
-    placed = [T.StructField(BUCKET_COL, T.IntegerType()), T.StructField(BATCH_COL, T.LongType())]
-    fields = [T.StructField(f.name, f.dataType) for f in like.schema.fields]
-    return current_rows(read_or_empty(spark, path, T.StructType(fields + placed)), keys).select(*like.columns)
+    return newest_rows(keyed_table(spark, folder, like.schema).read(), keys).select(*like.columns)
 
 
 def recompute_for_keys(
@@ -119,7 +119,7 @@ def recompute_for_keys(
     touched = affected.select(key_bucket(keys, buckets).alias(BUCKET_COL)).distinct()
     history = stored.join(F.broadcast(touched), BUCKET_COL, "left_semi")
     history = history.join(affected, _null_safe(history, affected, keys), "left_semi").drop(BUCKET_COL, BATCH_COL)
-    write_changed_keys(compute(history), result_path, batch_id, keys, buckets)
+    add_changed_keys(compute(history), result_path, batch_id, keys)
 
 
 def latest_by_key(changes: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -16,8 +16,8 @@ micro-batch only touches the (account, UTC day) pairs it carries:
   touched accounts from their layer rows: at most one row per active day, or
   one per exit, never the raw log.
 
-Every write is an idempotent overwrite keyed by batch id or by key, so a
-micro-batch that runs again leaves the same tables.
+Every write counts once per batch id, so a micro-batch that runs again leaves
+the same tables.
 """
 
 from __future__ import annotations
@@ -119,6 +119,11 @@ def read_account_days(spark: SparkSession, layers: AccountLayers, pairs: DataFra
     return with_event_time(hist.select(*CONSOLIDATED_COLUMNS))
 
 
+def _placed(rows: DataFrame) -> DataFrame:
+    """Layer rows with the bucket of their account, by which reads are pruned."""
+    return rows.withColumn(BUCKET_COL, key_bucket([KEY], LAYER_BUCKETS))
+
+
 def update_layers(
     spark: SparkSession, batch: DataFrame, batch_id: int, layers: AccountLayers, with_exits: bool = True
 ) -> DataFrame:
@@ -130,7 +135,7 @@ def update_layers(
 
     # Layer A: summaries of the touched account-days.
     summary = series.account_day_summary(read_account_days(spark, layers, touched))
-    incremental.write_changed_keys(summary, layers.days, batch_id, [KEY], LAYER_BUCKETS)
+    incremental.add_changed_keys(_placed(summary), layers.days, batch_id, DAY_KEYS)
 
     if with_exits:
         # Layer B: exits on touched days and the day after, from rows of the day before to the day after.
@@ -147,25 +152,22 @@ def update_layers(
         )
         any_kind = reduce(lambda a, b: a | b, [F.col(k.name) == 1 for k in SETBACKS])
         exits = exits.where(any_kind).join(exit_days, DAY_KEYS, "left_semi")
-        incremental.write_changed_keys(exits, layers.exits, batch_id, [KEY], LAYER_BUCKETS)
+        incremental.add_changed_keys(_placed(exits), layers.exits, batch_id, DAY_KEYS)
     return touched.select(KEY).distinct()
 
 
-def _layer_rows(spark: SparkSession, path: str, schema: T.StructType, accounts: DataFrame) -> DataFrame | None:
-    """Rows of a layer (bucketed by account) for the given accounts; None before the first write."""
-    table = incremental.try_read(spark, path, schema)
-    if table is None:
-        return None
+def _layer_rows(spark: SparkSession, path: str, schema: T.StructType, accounts: DataFrame) -> DataFrame:
+    """Rows of a layer (bucketed by account) for the given accounts."""
+    table = incremental.keyed_table(spark, path, schema).read()
     # At most LAYER_BUCKETS rows, so broadcasting is always safe; it also lets the scan prune buckets.
     parts = F.broadcast(accounts.select(key_bucket([KEY], LAYER_BUCKETS).alias(BUCKET_COL)).distinct())
     rows = table.join(parts, BUCKET_COL, "left_semi")
-    rows = rows.join(accounts, _null_safe(rows, accounts, [KEY]), "left_semi")
-    return incremental.current_rows(rows, DAY_KEYS)
+    return incremental.newest_rows(rows.join(accounts, _null_safe(rows, accounts, [KEY]), "left_semi"), DAY_KEYS)
 
 
 def current_exits(spark: SparkSession, layers: AccountLayers) -> DataFrame:
     """All tilt exits found so far, by account and day."""
-    return incremental.current_rows(incremental.read_or_empty(spark, layers.exits, EXITS_SCHEMA), DAY_KEYS)
+    return incremental.newest_rows(incremental.keyed_table(spark, layers.exits, EXITS_SCHEMA).read(), DAY_KEYS)
 
 
 def tilt_exit_rows(exits: DataFrame) -> DataFrame:
@@ -175,23 +177,17 @@ def tilt_exit_rows(exits: DataFrame) -> DataFrame:
     ).select(KEY, F.col("seq").alias("exit_seq"), "exit_time", *[k.name for k in SETBACKS])
 
 
-def churn_from_layers(days: DataFrame, exits: DataFrame | None, labels: DataFrame) -> DataFrame:
+def churn_from_layers(days: DataFrame, exits: DataFrame, labels: DataFrame) -> DataFrame:
     """The churn feature rows of some accounts from their layer rows."""
     span = days.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.min("first_ts").alias("first_seen"),
         F.max("last_ts").alias("last_seen"),
         F.sum("rows_with_seq").cast("long").alias("activity_count"),
     ).withColumn("minutes_played", minutes_between_whole_seconds(F.col("first_seen"), F.col("last_seen")))
-    if exits is not None:
-        per_exit = tilt_exit_rows(exits)
-        tilt = per_exit.groupBy(KEY).agg(
-            *[F.sum(F.col(k.name).cast("long")).alias(TILT_COLUMNS[k.name]) for k in SETBACKS]
-        )
-        span = span.join(tilt, KEY, "left")
-    else:
-        for c in TILT_COLUMNS.values():
-            span = span.withColumn(c, F.lit(None).cast("long"))
-    feats = span.select(
+    tilt = tilt_exit_rows(exits).groupBy(KEY).agg(
+        *[F.sum(F.col(k.name).cast("long")).alias(TILT_COLUMNS[k.name]) for k in SETBACKS]
+    )
+    feats = span.join(tilt, KEY, "left").select(
         KEY,
         *[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in TILT_COLUMNS.values()],
         "minutes_played",
@@ -217,6 +213,6 @@ def refresh_accounts(
     if labels is not None:
         exits = _layer_rows(spark, layers.exits, EXITS_SCHEMA, accounts)
         rows = churn_from_layers(days, exits, labels)
-        incremental.write_changed_keys(rows, layers.churn, batch_id, [KEY], LAYER_BUCKETS)
+        incremental.add_changed_keys(rows, layers.churn, batch_id, [KEY])
     if want_series:
-        incremental.write_changed_keys(series_from_layers(days), layers.series, batch_id, [KEY], LAYER_BUCKETS)
+        incremental.add_changed_keys(series_from_layers(days), layers.series, batch_id, [KEY])
