@@ -3,7 +3,8 @@
 By the triangle inequality a query's distances to the pivots and a candidate's
 give a lower bound of their distance, and so an upper bound of their
 inner product. Every task evaluates its candidates in order of this bound and
-stops as soon as no bound reaches the scores it already has.
+stops as soon as no bound reaches the scores it already has. It takes these
+scores from one block of candidates to the next, so each block has fewer to evaluate.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from pyspark.sql import functions as F
 
 from tiltwatch.functions.shipping import ship_with_tasks
 
-#: Pivots besides the origin, vectors in a block, and candidates evaluated at a time.
+#: Pivots besides the origin, vectors in a block, and candidates evaluated first; each next lot is twice as large.
 PIVOTS, BLOCK, STRIDE = 32, 2048, 64
 
+#: Inner products below this are exact in doubles, which are much faster to multiply than integers.
+EXACT = 2.0**52
+
 BLOCKS = "size int, number bigint, ids binary, vectors binary, distances binary"
 
 
@@ -30,24 +34,30 @@ def pivot_distances(vectors: np.ndarray, pivots: list[list[int]]) -> np.ndarray:
     return np.stack([np.sqrt(((points - p) ** 2).sum(axis=1)) for p in near], axis=1)
 
 
-def best_scores(query, known, ids, vectors, distances, own, k) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` highest inner products of a query and all that tie with the last: ids and scores.
+def best_scores(query, known, ids, vectors, distances, own, k, best) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` highest inner products of a query among ``best`` and these candidates: ids and scores, in order.
 
-    ``known`` are the query's distances to the pivots, ``distances`` those of the candidates.
+    ``best`` is such a result for other candidates. ``known`` are the query's distances to the pivots,
+    ``distances`` those of the candidates.
     """
     bound = np.abs(distances - known).max(axis=1)
     bound = (known[0] ** 2 + distances[:, 0] ** 2 - bound**2) / 2
     bound += 1 + 1e-9 * (known[0] ** 2 + distances[:, 0] ** 2)  # above any rounding of the distances
-    order = np.argsort(-bound)
-    order = order[ids[order] != own]
-    found = np.empty(0, np.int64)
-    for start in range(0, len(order), STRIDE):
-        if len(found) >= k and np.partition(found, len(found) - k)[len(found) - k] > bound[order[start]]:
-            break
-        found = np.concatenate([found, vectors[order[start : start + STRIDE]] @ query])
-    least = np.partition(found, len(found) - k)[len(found) - k] if len(found) > k else -np.inf
-    top = found >= least
-    return ids[order[: len(found)][top]], found[top]
+    names, scores = best
+    left = ids != own
+    if len(scores) == k:
+        left &= bound >= scores[-1]
+    order = np.flatnonzero(left)
+    order = order[np.argsort(-bound[order])]
+    start, size = 0, STRIDE
+    while start < len(order) and (len(scores) < k or bound[order[start]] >= scores[-1]):
+        lot = order[start : start + size]
+        names = np.concatenate([names, ids[lot]])
+        scores = np.concatenate([scores, (vectors[lot] @ query).astype(np.int64)])
+        top = np.lexsort((names, -scores))[:k]
+        names, scores = names[top], scores[top]
+        start, size = start + size, size * 2
+    return names, scores
 
 
 def _block(pivots: list[list[int]]):
@@ -80,15 +90,28 @@ def _unpack(size: int, ids, vectors, distances) -> tuple[np.ndarray, np.ndarray,
 
 
 def _search(k: int):
+    def rows(queries: np.ndarray, best: list) -> pa.RecordBatch:
+        owners = np.repeat(queries, [len(names) for names, _ in best])
+        columns = [owners, *(np.concatenate([found[side] for found in best]) for side in (0, 1))]
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["query_id", "vec_id", "score"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, asked, best = None, None, []
         for batch in batches:
             for size, *sides in zip(*batch.columns):
                 ids, vectors, distances = _unpack(size.as_py(), *sides[:3])
-                for own, query, known in zip(*_unpack(size.as_py(), *sides[3:])):
-                    near, scores = best_scores(query, known, ids, vectors, distances, own, k)
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(near), own)), pa.array(near), pa.array(scores)], names=["query_id", "vec_id", "score"]
-                    )
+                if block != (size, sides[3]):  # the blocks of candidates for one block of queries follow each other
+                    if best:
+                        yield rows(asked[0], best)
+                    block, asked = (size, sides[3]), _unpack(size.as_py(), *sides[3:])
+                    best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(asked[0])
+                queries = asked[1]
+                if distances[:, 0].max() * asked[2][:, 0].max() < EXACT:
+                    vectors, queries = vectors.astype(np.float64), queries.astype(np.float64)
+                for n, (own, query, known) in enumerate(zip(asked[0], queries, asked[2])):
+                    best[n] = best_scores(query, known, ids, vectors, distances, own, k, best[n])
+        if best:
+            yield rows(asked[0], best)
 
     return run
 
@@ -101,7 +124,8 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
     another length. Rows whose id or vector is null, or with a null in the vector, take no
     part. Repeated candidates count each; a repeated query counts once.
 
-    Blocks of queries meet blocks of candidates, so no task holds more than two at a time.
+    Blocks of queries meet blocks of candidates. A task holds one block of each at a time and
+    returns at most ``k`` rows for a query.
     """
 
     def valid(table: DataFrame) -> DataFrame:
@@ -115,7 +139,8 @@ def nearest_vectors(spark: SparkSession, vectors: DataFrame, queries: DataFrame,
     left = candidates.mapInArrow(_block(pivots), BLOCKS).withColumn("lot", F.pmod(F.xxhash64("number"), F.lit(lots)))
     right = asked.mapInArrow(_block(pivots), BLOCKS).withColumn("lot", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(lots - 1).cast("bigint"))))
     right = right.select("size", "lot", *(F.col(c).alias(f"query_{c}") for c in ("ids", "vectors", "distances")))
-    met = left.join(right, ["size", "lot"]).select("size", "ids", "vectors", "distances", "query_ids", "query_vectors", "query_distances")
+    # A merge join goes through all candidates of a lot for one block of queries, then for the next.
+    met = right.hint("merge").join(left, ["size", "lot"]).select("size", "ids", "vectors", "distances", "query_ids", "query_vectors", "query_distances")
     found = met.mapInArrow(_search(k), "query_id bigint, vec_id bigint, score bigint")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
