@@ -2,8 +2,10 @@
 
 Outputs go under one root folder. Jobs take it as an argument; the helpers
 below read it from the session (``tiltwatch.output.dir``), falling back to a
-folder under the session's warehouse directory, which on a cluster is shared
-storage. Streaming checkpoints live under ``spark.checkpoint.dir``.
+folder under the session's warehouse directory. On a cluster the driver and the
+executors must share it, which Spark's default warehouse, a folder on the driver's
+machine, is not: there outputs go under ``spark.checkpoint.dir``, as streaming
+checkpoints always do.
 """
 
 from __future__ import annotations
@@ -18,13 +20,24 @@ OUTPUT_DIR_CONF = "tiltwatch.output.dir"
 MAX_ROWS_PER_FILE = 100_000
 
 
+def runs_on_one_machine(spark: SparkSession) -> bool:
+    """Whether the driver does all work itself, so that every folder is shared."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and exports."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir")
-    return f"{warehouse.rstrip('/')}/tiltwatch"
+    folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    default = folder.startswith(("file:", "/")) and folder.endswith("/spark-warehouse")
+    if default and not runs_on_one_machine(spark):
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            raise ValueError(f"set {OUTPUT_DIR_CONF} to a folder that the driver and all executors share")
+    return f"{folder.rstrip('/')}/tiltwatch"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
