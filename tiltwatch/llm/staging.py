@@ -15,6 +15,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiltwatch.sources.sinks import runs_on_one_machine
+
 
 @functools.cache
 def _own_folder() -> str:
@@ -26,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if folder:
         return folder
-    if not spark.sparkContext.master.startswith("local["):
+    if not runs_on_one_machine(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return _own_folder()
 
