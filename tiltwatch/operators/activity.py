@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.parsing import minutes_between_whole_seconds
+from tiltwatch.functions.spread import deal
 
 KEY = "actor_account_id"
 
@@ -89,24 +90,23 @@ def monthly_active_accounts(events: DataFrame, key: str = KEY) -> DataFrame:
     )
 
 
-def recency_frequency(events: DataFrame, as_of=None, key: str = KEY) -> DataFrame:
+def recency_frequency(events: DataFrame, as_of=None, key: str = KEY, tasks: int | None = None) -> DataFrame:
     """Per account with a parseable time: last active day, days since it, active days, events.
 
     ``as_of`` defaults to the latest UTC date in the log, the NULL account
-    included, and is attached to every account as a one-row broadcast. Both
-    start from the same reduction with the same columns, so that Spark
-    shuffles the log once for both.
+    included, and is attached to every account as a one-row broadcast. It and the
+    days start from the same few account-days. Events are counted where equal
+    ones meet; ``tasks`` is the number of tasks for that, by default Spark's usual one.
     """
-    seen = events.groupBy(key, "event_date", "seq").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 0")
-    per_all = seen.groupBy(key).agg(
-        F.max("event_date").alias("last_active_date"),
-        F.count_distinct("event_date").alias("active_days"),
-        F.count_distinct("seq").alias("events"),
-        F.max(F.col(key).isNotNull()).alias("_named"),
-    )
-    base = per_all.where(F.col("_named") & F.col("last_active_date").isNotNull())
+    days = account_days(events, key)
+    active = days.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max("event_date").alias("last_active_date"), F.count("event_date").alias("active_days")
+    ).where(F.col("last_active_date").isNotNull())
+    named = events.where(F.col(key).isNotNull()).select(key, "seq")
+    volume = deal(named, tasks, key, "seq").distinct().groupBy(key).agg(F.count("seq").alias("events"))
+    base = active.join(volume, key)
     if as_of is None:
-        anchor = seen.agg(F.max("event_date").alias("_as_of"))
+        anchor = days.agg(F.max("event_date").alias("_as_of"))
         base = base.crossJoin(F.broadcast(anchor))
         as_of_col = F.col("_as_of")
     else:
