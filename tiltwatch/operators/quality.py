@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiltwatch.functions.parsing import event_time, is_whole_number, whole_number
+from tiltwatch.functions.spread import deal
 from tiltwatch.sources.tables import GAME_LOG_COLUMNS, LABEL_COLUMNS
 
 KEY = "actor_account_id"
 
 
-def dedupe_lines(raw: DataFrame) -> DataFrame:
-    """One row per distinct raw line over all nine columns."""
-    return raw.select(*GAME_LOG_COLUMNS).distinct()
+def dedupe_lines(raw: DataFrame, tasks: int | None = None) -> DataFrame:
+    """One row per distinct raw line over all nine columns; ``tasks`` as in ``deal``."""
+    return deal(raw.select(*GAME_LOG_COLUMNS), tasks, *GAME_LOG_COLUMNS).distinct()
 
 
 def duplicate_seqs(raw: DataFrame) -> DataFrame:
