@@ -51,9 +51,11 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 100 bytes or more that occur earlier in the corpus; documents of which nothing is left go."""
-    rows = with_keys(spark, docs).withColumn("body", F.col("row.text"))
-    cut = suffix_dedup.remove_repeated_passages(spark, rows, "key", "body", carry=("row",), whole_characters=True)
-    left = F.when(F.col("row.text").isNotNull(), F.col("kept").cast("string"))
+    others = F.struct(*(F.col(f"row.`{name}`") for name in docs.columns if name != "text"))
+    text = F.col("row.text")
+    rows = with_keys(spark, docs).select("key", text.alias("body"), text.isNotNull().alias("known"), others.alias("row"))
+    cut = suffix_dedup.remove_repeated_passages(spark, rows, "key", "body", carry=("row", "known"), whole_characters=True)
+    left = F.when(F.col("known"), F.col("kept").cast("string"))
     changed = {"text": left} | ({"n_chars": F.length(left).cast("bigint")} if "n_chars" in docs.columns else {})
     found = cut.where("size(removed) = 0 or length(kept) > 0")
     return found.select(*(changed.get(name, F.col(f"row.`{name}`")).alias(name) for name in docs.columns))
@@ -104,12 +106,17 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs
 
 
+def lengths(docs: DataFrame, *keys: str) -> DataFrame:
+    """Language, source and number of characters of each document, after ``keys``; a null text has no characters."""
+    return docs.select(*keys, "lang", "source", F.coalesce(F.length("text"), F.lit(0)).cast("bigint").alias("chars"))
+
+
 def wholly_packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents all of whose tokens are in packed sequences."""
+    """The ``lengths`` of documents all of whose tokens are in packed sequences."""
     rows = with_keys(spark, docs)
     pieces = packed(spark, rows.select(F.col("key").alias("doc_id"), "row.text"), tables_dir)
     whole = pieces.groupBy(F.col("doc_id").alias("key")).agg(F.sum("length").alias("n"), F.max("doc_tokens").alias("all")).where("n = all")
-    return rows.join(whole, "key", "left_semi").select("row.*")
+    return lengths(rows.select("key", "row.*"), "key").join(whole, "key", "left_semi").drop("key")
 
 
 def report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,11 +127,13 @@ def report(spark: SparkSession, tables_dir: str) -> DataFrame:
     Packing counts a document as kept if all its tokens are in sequences.
     """
     stage, counts = Staging(spark, "corpus-report"), []
-    length = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
     none = F.lit(0).cast("bigint")
     for name, given, kept in results(spark, tables_dir, [*STAGES[:-1], (STAGES[-1][0], wholly_packed)]):
-        entered = given.select("lang", "source", F.lit(1).alias("docs_in"), none.alias("docs_kept"), length.alias("chars_in"), none.alias("chars_kept"))
-        stayed = kept.select("lang", "source", none, F.lit(1), none, length)
+        stayed = lengths(kept) if "text" in kept.columns else kept
+        entered = lengths(given).select(
+            "lang", "source", F.lit(1).alias("docs_in"), none.alias("docs_kept"), F.col("chars").alias("chars_in"), none.alias("chars_kept")
+        )
+        stayed = stayed.select("lang", "source", none, F.lit(1), none, "chars")
         sums = entered.union(stayed).groupBy("lang", "source").agg(*(F.sum(c).alias(c) for c in entered.columns[2:]))
         step = F.lit(len(counts) + 1).alias("step"), F.lit(name).alias("stage")
         counts.append(stage.write(sums.select(*step, "*"), name.replace(" ", "-")))

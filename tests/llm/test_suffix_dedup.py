@@ -57,3 +57,11 @@ def test_missing_and_repeated_ids_and_no_rows(spark, make_docs):
     found = remove_repeated_passages(spark, make_docs([(None, text), (4, text), (4, text), (5, text)])).collect()
     assert sorted(((r.doc_id, len(r.kept)) for r in found), key=str) == [(4, len(text)), (4, len(text)), (5, 0), (None, len(text))]
     assert remove_repeated_passages(spark, make_docs([])).collect() == []
+
+
+def test_carried_columns_stay_out_of_the_search(spark, make_docs):
+    docs = make_docs(made_up_rows(seed=4)).selectExpr("doc_id", "text", "upper(text) as loud")
+    found = remove_repeated_passages(spark, docs, carry=("loud",))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("upper(") == 1  # where rows are put together again, and not where passages are looked up
+    assert all(r.loud == (r.text and r.text.upper()) for r in found.join(docs.select("doc_id", "text"), "doc_id").collect())

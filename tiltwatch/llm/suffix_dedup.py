@@ -33,11 +33,13 @@ GRAM = 32
 FREQUENT_LIMIT = 1 << 16
 #: A substring is a candidate for that list from so many occurrences in a slice of about a megabyte.
 FREQUENT_IN_SLICE = 8
-#: Bytes that one suffix array covers; more only where a single hash has more.
-ARRAY_BYTES = 1 << 22
+#: Bytes that one suffix array covers, few enough for a processor's cache; more only where a single hash has more.
+ARRAY_BYTES = 1 << 18
+#: Bytes of whole texts that are cut into pieces at a time.
+CUT_BYTES = 1 << 17
 
 _TOP = np.uint64(1 << 63)
-_CELLS = np.uint64((1 << 20) - 1)
+_CELLS = (1 << 20) - 1
 
 
 # --- suffix arrays -------------------------------------------------------------------------------------------------
@@ -55,32 +57,31 @@ def smaller_than_next(data: np.ndarray) -> np.ndarray:
 def _eights(data: np.ndarray, beyond: int) -> np.ndarray:
     """The eight bytes from each place on as one number that orders like them; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(beyond + 8, np.uint8)])
-    return np.ndarray(len(data) + beyond, ">u8", padded, strides=(1,))
+    return np.ndarray(len(data) + beyond, ">u8", padded, strides=(1,)).astype(np.uint64)
 
 
-def sorted_directly(data: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
+def sorted_directly(eights: np.ndarray, starts: np.ndarray, depth: int) -> np.ndarray:
     """Suffixes in order of their first ``depth`` bytes or more: by eight bytes at a time, refining ties only."""
-    eights = _eights(data, depth + 8)
-    keys = eights[starts].astype(np.uint64)
+    keys = eights[starts]
     order = np.argsort(keys, kind="stable")
     starts, keys = starts[order], keys[order]
-    group = np.cumsum(np.diff(keys, prepend=keys[:1]) != 0)
-    places = np.arange(len(starts))
+    places, tied = np.arange(len(starts)), starts
+    new = np.diff(keys, prepend=~keys[:1]) != 0
     for offset in range(8, depth, 8):
-        tied = np.zeros(len(places), bool)
-        same = group[1:] == group[:-1]
-        tied[1:] = same
-        tied[:-1] |= same
-        places, group = places[tied], group[tied]
+        alone = new & np.append(new[1:], True)
+        places, tied, new = places[~alone], tied[~alone], new[~alone]
         if len(places) == 0:
             break
-        keys = eights[starts[places] + offset].astype(np.uint64)
-        order = np.lexsort((keys, group))
-        starts[places] = starts[places[order]]
-        keys, group = keys[order], group[order]
-        new = np.ones(len(places), bool)
-        new[1:] = (keys[1:] != keys[:-1]) | (group[1:] != group[:-1])
-        group = np.cumsum(new)
+        keys, group = eights[tied + offset], np.cumsum(new) - 1
+        apart = np.diff(keys, prepend=keys[:1]) != 0
+        split = np.zeros(group[-1] + 1, bool)
+        split[group[apart & ~new]] = True
+        rows = np.flatnonzero(split[group])  # all others are still equal, and so in order
+        if len(rows):
+            order = rows[np.lexsort((keys[rows], group[rows]))]
+            keys[rows], tied[rows] = keys[order], tied[order]
+            starts[places[rows]] = tied[rows]
+            new |= np.diff(keys, prepend=keys[:1]) != 0
     return starts
 
 
@@ -88,7 +89,7 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Starts of all suffixes of ``data`` in order of at least their first ``depth`` bytes."""
     if len(data) == 0:
         return np.empty(0, np.int64)
-    direct = sorted_directly(data, np.flatnonzero(smaller_than_next(data)), depth)
+    direct = sorted_directly(_eights(data, depth + 8), np.flatnonzero(smaller_than_next(data)), depth)
     edges = np.searchsorted(data[direct], np.arange(257))
     induced: list[list[np.ndarray]] = [[] for _ in range(256)]
     induced[data[-1]].append(np.array([len(data) - 1]))
@@ -120,12 +121,11 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
     eights = _eights(data, depth + 8)
     live = np.arange(1, len(suffixes))
     for offset in range(0, depth, 8):
-        apart = eights[suffixes[live] + offset].astype(np.uint64) ^ eights[suffixes[live - 1] + offset].astype(np.uint64)
-        equal = np.full(len(live), 8)
-        for byte in range(8):
-            equal[(equal == 8) & (apart >> np.uint64(56 - 8 * byte) != 0)] = byte
-        shared[live] += equal
-        live = live[equal == 8]
+        apart = eights[suffixes[live] + offset] ^ eights[suffixes[live - 1] + offset]
+        ended = apart != 0
+        shared[live[ended]] = offset + sum((apart[ended] < np.uint64(1 << bits)).astype(np.int64) for bits in range(8, 64, 8))
+        live = live[~ended]
+    shared[live] = depth
     return np.minimum(shared, depth)
 
 
@@ -153,7 +153,15 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - rest], values[rest:]) if rest else values
 
 
-def pieces(data: np.ndarray, bounds: np.ndarray, length: int, frequent: np.ndarray) -> tuple[np.ndarray, ...]:
+def _cells(frequent: np.ndarray) -> np.ndarray:
+    """Whether a frequent substring's hash has given bits in two places, which tells most others apart without a search."""
+    cells = np.zeros((2, _CELLS + 1), bool)
+    for side, shift in enumerate((0, 20)):
+        cells[side, frequent.view(np.int64) >> shift & _CELLS] = True
+    return cells
+
+
+def pieces(data: np.ndarray, bounds: np.ndarray, length: int, frequent: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, ...]:
     """Cut a slice of texts into pieces: key, content hash, text, start in it, strings held, repeats inside.
 
     A piece with w strings of ``length`` bytes covers w + length - 1 bytes.
@@ -164,9 +172,9 @@ def pieces(data: np.ndarray, bounds: np.ndarray, length: int, frequent: np.ndarr
     sums = _sums(data)
     grams = _grams(sums)
     if len(frequent):
-        cells = np.zeros(int(_CELLS) + 1, bool)
-        cells[frequent & _CELLS] = True
-        maybe = np.flatnonzero(cells[grams & _CELLS])
+        bits = grams.view(np.int64)
+        maybe = np.flatnonzero(cells[0].take(bits & _CELLS))
+        maybe = maybe[cells[1].take(bits[maybe] >> 20 & _CELLS)]
         near = np.minimum(np.searchsorted(frequent, grams[maybe]), len(frequent) - 1)
         grams[maybe[frequent[near] == grams[maybe]]] |= _TOP
     width = length - GRAM + 1
@@ -218,7 +226,11 @@ PIECES_SQL = "key bigint, digest bigint, id bigint, start bigint, held bigint, i
 
 def _first_and_later(key, digest, ids, start, held, inner, length):
     """Split pieces into the earliest of each content and the spans of all others."""
-    order = np.lexsort((start, ids, digest, key))
+    order = np.argsort(key)
+    same = np.diff(key[order]) == 0
+    tied = np.flatnonzero(np.append(False, same) | np.append(same, False))
+    some = order[tied]  # most keys occur once
+    order[tied] = some[np.lexsort((start[some], ids[some], digest[some], key[some]))]
     key, digest, ids, start, held, inner = (x[order] for x in (key, digest, ids, start, held, inner))
     new = np.ones(len(key), bool)
     new[1:] = (key[1:] != key[:-1]) | (digest[1:] != digest[:-1])
@@ -243,21 +255,20 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, data, _ in utf8_slices(batch.column(1)):
             if len(data) > GRAM:
-                grams = _grams(_sums(data))
-                cells = (grams & _CELLS).astype(np.int64)
-                busy = grams[np.bincount(cells, minlength=int(_CELLS) + 1)[cells] >= FREQUENT_IN_SLICE]
-                values, counts = np.unique(busy, return_counts=True)
-                often = counts >= FREQUENT_IN_SLICE
-                yield pa.RecordBatch.from_arrays([pa.array(values[often].view(np.int64)), pa.array(counts[often])], names=["gram", "n"])
+                grams = np.sort(_grams(_sums(data)))
+                further = FREQUENT_IN_SLICE - 1
+                values = np.unique(grams[further:][grams[further:] == grams[: len(grams) - further]])
+                counts = np.searchsorted(grams, values, side="right") - np.searchsorted(grams, values)
+                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
 
 def _cut(length: int, frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = []
+        found, cells = [], _cells(frequent)
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for first, data, bounds in utf8_slices(batch.column(1)):
-                key, digest, text, start, held, inner = pieces(data, bounds, length, frequent)
+            for first, data, bounds in utf8_slices(batch.column(1), CUT_BYTES):
+                key, digest, text, start, held, inner = pieces(data, bounds, length, frequent, cells)
                 found.append((key.view(np.int64), digest.view(np.int64), ids[first + text], start, held, inner))
         if found:
             yield _piece_rows(*_first_and_later(*map(np.concatenate, zip(*found)), length))
@@ -314,14 +325,16 @@ def repeated_strings(texts: list[bytes], ids: np.ndarray, starts: np.ndarray, le
     data = np.frombuffer(b"".join(texts), np.uint8)
     bounds = np.cumsum([0, *map(len, texts)])
     suffixes = suffix_array(data, length)
-    text = np.searchsorted(bounds, suffixes, side="right") - 1
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[suffixes]
     whole = suffixes + length <= bounds[text + 1]
     suffixes, text = suffixes[whole], text[whole]
-    group = np.cumsum(common_prefixes(data, suffixes, length) < length)
+    new = common_prefixes(data, suffixes, length) < length
+    several = ~(new & np.append(new[1:], True))
+    suffixes, text, group = suffixes[several], text[several], np.cumsum(new[several]) - 1
     place = starts[text] + suffixes - bounds[text]
     order = np.lexsort((place, ids[text], group))
-    group, owner, place = group[order], ids[text][order], place[order]
-    head = np.searchsorted(group, group)
+    owner, place = ids[text][order], place[order]
+    head = np.flatnonzero(new[several])[group]
     later = (owner != owner[head]) | (place != place[head])
     return merged_spans(owner[later], place[later], place[later] + length)
 
@@ -415,7 +428,7 @@ def remove_repeated_passages(
     met = stage.write(cut.mapInArrow(_meet(length), PIECES_SQL), "pieces")
 
     wanted = met.where("digest is not null").groupBy("id").agg(F.collect_list(F.struct("key", "start", "held")).alias("wanted"))
-    taken = texts.join(wanted, "id", "left").mapInArrow(_take_text(length), "key bigint, id bigint, start bigint, piece binary")
+    taken = named.join(wanted, "id").mapInArrow(_take_text(length), "key bigint, id bigint, start bigint, piece binary")
     found = taken.repartition("key").sortWithinPartitions("key").mapInArrow(_search(length), "id bigint, start bigint, stop bigint")
     known = met.where("digest is null").select("id", "start", (F.col("start") + F.col("held")).alias("stop"))
     spans = known.union(found).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
